@@ -7,14 +7,20 @@ lives in the operator and plan modules they compose.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent import specs
 from tidyrent.functions import rules
 from tidyrent.operators import cleaning
-from tidyrent.plans import insights
-from tidyrent.sources.sheets import read_clean, read_sheet
+from tidyrent.plans import insights, loading, pipeline, quality
+from tidyrent.session import work_dir
+from tidyrent.sinks import jdbc, parquet
+from tidyrent.sources.sheets import read_clean, read_sheet, read_table
+
+log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------------------
 # Single cleaning operators, each shown on the sheet it matters most for
@@ -234,3 +240,114 @@ def email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return insights.legacy_id_crosswalk(read_clean(spark, folder, "customer"))
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def _raws(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t.name: read_sheet(spark, folder, t.name) for t in specs.TABLES}
+
+
+def _cleans(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t.name: read_clean(spark, folder, t.name) for t in specs.TABLES}
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.row_count_audit(_raws(spark, folder))
+
+
+def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_quality_profile(_raws(spark, folder))
+
+
+def rejected_rows_quarantine(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Write clean rentals and the rejected rows side by side; return the
+    quarantine read back. Rejected rows per failing column are logged."""
+    out_root = out_root or work_dir(spark, "quarantine")
+    annotated = quality.annotate_failures(read_sheet(spark, folder, "rental"), specs.RENTAL)
+    parquet.overwrite(quality.clean_from_annotated(annotated), f"{out_root}/rental", "rental")
+    names = [c for c in annotated.columns if not c.startswith("_t_") and c != "failed_column"]
+    rejected = annotated.filter(F.col("failed_column").isNotNull()).select(*names, "failed_column")
+    parquet.overwrite(rejected, f"{out_root}/rental_rejected", "rental_rejected")
+    back = spark.read.parquet(f"{out_root}/rental_rejected")
+    per_column = back.groupBy("failed_column").agg(F.count(F.lit(1)).alias("n")).collect()
+    log.info("rejected rentals per failing column: %s", {r["failed_column"]: r["n"] for r in per_column})
+    return back
+
+
+def conflicting_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_keys(_cleans(spark, folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_references(_cleans(spark, folder))
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    batch = read_clean(spark, folder, "rental")
+    target = read_table(spark, folder, "loaded_rental")
+    return quality.primary_key_violations(batch, target, "rental_id")
+
+
+def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conform_violations(read_clean(spark, folder, "film"), specs.FILM)
+
+
+def open_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.open_rentals(read_sheet(spark, folder, "rental"))
+
+
+# ---------------------------------------------------------------------------
+# Loads and the batch run. The database is the session's target database; its
+# rental table starts as the `loaded_rental` snapshot, the others empty.
+
+
+def _database(spark: SparkSession, folder: str) -> jdbc.Database:
+    db = jdbc.session_database(spark)
+    if not jdbc.table_exists(spark, db, "rental"):
+        loading.seed_rental_target(spark, db, read_table(spark, folder, "loaded_rental"))
+    return db
+
+
+def create_declared_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.create_declared_tables(spark, _database(spark, folder))
+
+
+def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.append_rentals(spark, _database(spark, folder), read_clean(spark, folder, "rental"))
+
+
+def idempotent_rental_load(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.append_new_rentals(spark, _database(spark, folder), read_clean(spark, folder, "rental"))
+
+
+def rental_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.upsert_rentals(spark, _database(spark, folder), read_clean(spark, folder, "rental"))
+
+
+def isolated_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.isolated_table_load(spark, _database(spark, folder), _cleans(spark, folder))
+
+
+def parquet_overwrite(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    out_path = out_path or f"{work_dir(spark, 'film')}/film"
+    parquet.overwrite(read_clean(spark, folder, "film"), out_path, "film")
+    return spark.read.parquet(out_path)
+
+
+def publish_clean_parquet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "clean")
+    pipeline.publish_clean_tables(spark, _raws(spark, folder), out_root)
+    return pipeline.publish_report(spark, out_root)
+
+
+def rental_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "etl")
+    return pipeline.rental_etl_run(spark, _raws(spark, folder), _database(spark, folder), out_root)
+
+
+def rerun_after_stop(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "etl")
+    return pipeline.rerun_after_stop(spark, _raws(spark, folder), _database(spark, folder), out_root)

@@ -2,8 +2,8 @@
 
 Each operator is a function from DataFrame to DataFrame that keeps the input's
 column order. The coercions drop the rows whose value breaks the rule, which is
-what the table recipes need; `rule_columns` exposes the same logic as typed
-value and validity expressions for jobs that must count or keep the rejects.
+what the table recipes need; `typed_projection` and `validity` expose the same
+logic as expressions for jobs that must count or keep the rejects.
 """
 
 from __future__ import annotations
@@ -136,22 +136,29 @@ def passes(rule: str, value: Column) -> Column | None:
 
 
 def prepare(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
-    """Header repair, column check and null fills that precede the rules."""
+    """Header repair and the required-column check that precede the rules."""
     df = trim_headers(df)
     if spec.require_all:
         missing = missing_columns(df, spec.names)
         if missing:
             raise ValueError(f"{spec.name}: missing required columns: {', '.join(missing)}")
-    return fill_nulls(df, spec.fill_nulls) if spec.fill_nulls else df
+    return df
 
 
 def typed_projection(df: DataFrame, spec: specs.TableSpec) -> list[Column]:
-    """One expression per input column: its typed value, or the column as is."""
+    """One expression per input column: its typed value, or the column as is.
+
+    The spec's null fills are applied first, as a coalesce inside the same
+    expression, so raw cells stay available next to the typed values.
+    """
     known = {c.name: c for c in spec.columns}
     out = []
     for name in df.columns:
+        src = F.col(name)
+        if name in spec.fill_nulls:
+            src = F.coalesce(src, F.lit(spec.fill_nulls[name]))
         col = known.get(name)
-        out.append(typed_value(col.rule, F.col(name)).alias(name) if col else F.col(name))
+        out.append(typed_value(col.rule, src).alias(name) if col else src.alias(name))
     return out
 
 
