@@ -18,6 +18,7 @@ from tidyrent.operators import cleaning
 from tidyrent.plans import insights, loading, pipeline, quality
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
+from tidyrent.sources import workbooks
 from tidyrent.sources.sheets import read_clean, read_sheet, read_table
 
 log = logging.getLogger(__name__)
@@ -351,3 +352,22 @@ def rental_etl_run(spark: SparkSession, folder: str, out_root: str | None = None
 def rerun_after_stop(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or work_dir(spark, "etl")
     return pipeline.rerun_after_stop(spark, _raws(spark, folder), _database(spark, folder), out_root)
+
+
+# ---------------------------------------------------------------------------
+# Workbook files
+
+
+def sheet_scan(spark: SparkSession, folder: str, sheet: str = "rental") -> DataFrame:
+    decoded = workbooks.decode_files(read_table(spark, folder, "workbook_files"), (sheet,))
+    return workbooks.sheet_table(decoded, sheet)
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_table(spark, folder, "workbook_files")
+    return workbooks.sheet_inventory(workbooks.decode_files(files, workbooks.SHEET_NAMES, with_cells=False))
+
+
+def workbook_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "workbook-etl")
+    return pipeline.workbook_etl_run(spark, read_table(spark, folder, "workbook_files"), out_root)
