@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tidyrent import specs
 from tidyrent.functions import rules
 from tidyrent.operators import cleaning
-from tidyrent.plans import insights, loading, pipeline, quality
+from tidyrent.plans import arrival, estimates, identity, insights, loading, pipeline, quality
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
-from tidyrent.sources.sheets import read_clean, read_sheet, read_table
+from tidyrent.sources.sheets import read_clean, read_sheet, read_table, table_path
+from tidyrent.streaming import rentals as rentals_stream
 
 log = logging.getLogger(__name__)
 
@@ -371,3 +372,72 @@ def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or work_dir(spark, "workbook-etl")
     return pipeline.workbook_etl_run(spark, read_table(spark, folder, "workbook_files"), out_root)
+
+
+# ---------------------------------------------------------------------------
+# Streams. The rental sheet is read as a file stream; the job runs until the
+# source holds nothing new and returns the sink's current content.
+
+
+def _rental_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals_stream.rental_stream(
+        spark, rentals_stream.single_file_glob(table_path(folder, specs.RENTAL.sheet))
+    )
+
+
+def rental_stream_clean(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "rental-stream")
+    rentals_stream.run_clean_sink(_rental_stream(spark, folder), f"{out_root}/rental", f"{out_root}/checkpoint")
+    return spark.read.parquet(f"{out_root}/rental")
+
+
+def rental_stream_store_counts(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "store-counts")
+    return rentals_stream.run_store_counts(
+        _rental_stream(spark, folder), read_clean(spark, folder, "inventory"),
+        read_clean(spark, folder, "store"), out_root, f"{out_root}/checkpoint",
+    )
+
+
+def rental_stream_daily_counts(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "daily-counts")
+    return rentals_stream.run_daily_counts(
+        _rental_stream(spark, folder), read_clean(spark, folder, "inventory"), out_root, f"{out_root}/checkpoint"
+    )
+
+
+def rental_stream_top_customers(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "top-customers")
+    return rentals_stream.run_top_customers(
+        _rental_stream(spark, folder), read_clean(spark, folder, "inventory"),
+        read_clean(spark, folder, "customer"), out_root, f"{out_root}/checkpoint",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Estimates, identities and arrival order
+
+
+def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_store(
+        read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory")
+    )
+
+
+def approx_hold_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_hold_time_quantiles(
+        read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory")
+    )
+
+
+def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_frequent_customers(read_clean(spark, folder, "rental"))
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.customer_identity_clusters(read_clean(spark, folder, "customer"))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(folder, specs.RENTAL.sheet))
+    return arrival.late_arrivals(arrival.with_arrival_order(cleaning.trim_headers(raw)))
