@@ -83,3 +83,22 @@ def test_given_workbooks_round_trip(spark):
     assert scan.count() == rental_rows
     files = spark.read.parquet(f"{folder}/workbook_files.parquet").count()
     assert ingest.count() == files * 5
+
+
+def test_stream_ingest_equals_batch_run_across_restarts(spark, scratch_dir):
+    from tidyrent.streaming import workbooks as workbook_stream
+
+    folder = data_dir("sf0.1")
+    files = spark.read.parquet(f"{folder}/workbook_files.parquet")
+    paths = sorted(r.path for r in files.select("path").collect())
+    halves = [paths[: len(paths) // 2], paths[len(paths) // 2:]]
+    incoming = f"{scratch_dir}/incoming"
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for i, half in enumerate(halves):
+        # the second half lands after the first run stopped
+        files.filter(F.col("path").isin(half)).repartition(3).write.parquet(f"{incoming}/drop{i}")
+        stream = workbook_stream.file_stream(spark, f"{incoming}/drop*")
+        workbook_stream.run_ingest(stream, out, ckpt)
+    got = {r.table_name: (r.files_seen, r.clean_rows) for r in workbook_stream.ingest_report(spark, out).collect()}
+    batch = {r.table_name: r.clean_rows for r in jobs.workbook_etl_run(spark, folder, f"{scratch_dir}/batch").collect()}
+    assert got == {name: (len(paths), rows) for name, rows in batch.items()}

@@ -21,6 +21,7 @@ from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
 from tidyrent.sources.sheets import read_clean, read_sheet, read_table, table_path
 from tidyrent.streaming import rentals as rentals_stream
+from tidyrent.streaming import workbooks as workbook_stream
 
 log = logging.getLogger(__name__)
 
@@ -441,3 +442,12 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = spark.read.parquet(table_path(folder, specs.RENTAL.sheet))
     return arrival.late_arrivals(arrival.with_arrival_order(cleaning.trim_headers(raw)))
+
+
+def workbook_stream_ingest(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "workbook-stream")
+    files = workbook_stream.file_stream(
+        spark, rentals_stream.single_file_glob(table_path(folder, "workbook_files"))
+    )
+    workbook_stream.run_ingest(files, out_root, f"{out_root}/checkpoint")
+    return workbook_stream.ingest_report(spark, out_root)
