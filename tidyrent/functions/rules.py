@@ -17,12 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters a lenient integer cast ignores at both ends: U+0000..U+0020 and DEL.
-INT_PADDING = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$"
+INT_PADDING = "".join(chr(i) for i in range(0x21)) + "\x7f"
 # Optional sign, then digits with an optional fraction, or a bare fraction.
 INT_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)$"
 
 # Characters a double cast ignores at both ends: U+0000..U+0020.
-DOUBLE_PADDING = r"^[\x00-\x20]+|[\x00-\x20]+$"
+DOUBLE_PADDING = "".join(chr(i) for i in range(0x21))
 # Decimal number with optional sign, fraction, exponent and a d/f type suffix.
 DOUBLE_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
 # Special values, any letter case, optional sign.
@@ -56,29 +56,25 @@ def int_value(c: Column | str) -> Column:
     """Lenient 32-bit integer: the signed integer part, fraction cut toward zero.
 
     NULL when the text is null, is not of the integer shape after padding is
-    removed, or does not fit 32 bits.
+    removed, or does not fit 32 bits. One shape check, then plain string
+    functions: the padding is a character-set trim and the integer part is the
+    text before the first '.', which the int cast reads with its sign.
     """
-    s = F.regexp_replace(_col(c), INT_PADDING, "")
-    whole = F.concat(
-        F.regexp_extract(s, r"^([+-]?)", 1),
-        F.lit("0"),
-        F.regexp_extract(s, r"^[+-]?([0-9]*)", 1),
-    )
-    return F.when(s.rlike(INT_SHAPE), whole.try_cast("int"))
+    s = F.btrim(_col(c), F.lit(INT_PADDING))
+    whole = F.substring_index(s, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(s.rlike(INT_SHAPE), value)
 
 
 def double_value(c: Column | str) -> Column:
     """Double: decimal text with optional exponent and d/f suffix, or NaN/inf."""
-    s = F.regexp_replace(_col(c), DOUBLE_PADDING, "")
-    unsuffixed = F.regexp_replace(s, "[dDfF]$", "")
+    s = F.btrim(_col(c), F.lit(DOUBLE_PADDING))
     special = (
         F.when(F.lower(s).contains("nan"), F.lit(float("nan")))
         .when(s.startswith("-"), F.lit(float("-inf")))
         .otherwise(F.lit(float("inf")))
     )
-    return F.when(s.rlike(DOUBLE_SHAPE), unsuffixed.try_cast("double")).when(
-        s.rlike(DOUBLE_SPECIAL), special
-    )
+    return F.when(s.rlike(DOUBLE_SHAPE), s.try_cast("double")).when(s.rlike(DOUBLE_SPECIAL), special)
 
 
 def timestamp_value(c: Column | str) -> Column:

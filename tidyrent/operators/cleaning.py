@@ -183,10 +183,41 @@ def apply_rules(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return typed.filter(validity(spec, df.columns))
 
 
+def _stand_in(rule: str | None) -> Column | None:
+    """A literal that makes a checked column non-nullable. Never used: a
+    checked value is non-null on every row that passes the rules."""
+    if rule in (specs.INT, specs.INT_NON_NEGATIVE):
+        return F.lit(0)
+    if rule in (specs.DOUBLE, specs.DOUBLE_NON_NEGATIVE):
+        return F.lit(0.0)
+    if rule == specs.TIMESTAMP:
+        return F.timestamp_seconds(F.lit(0))
+    return None
+
+
 def clean_table(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """The full recipe: repair headers, check columns, fill, type, filter, dedup.
 
-    Plans as one scan, one fused projection and filter, and one hash
-    aggregate for the dedup (partial aggregation before the shuffle).
+    Plans as one scan, one projection that evaluates every rule exactly once,
+    and one hash aggregate for the dedup with partial aggregation before the
+    shuffle. The validity flag is computed from the typed columns and applied
+    after the aggregate: a filter placed before it would be pushed below the
+    projection and evaluate every rule a second time. Rejected rows are
+    blanked first, so they collapse into one group per task.
+
+    Checked columns come out non-nullable, so joins on them infer no
+    `isnotnull` filters, which the optimizer would otherwise push down to the
+    raw scan and run the rules there again.
     """
-    return drop_duplicate_rows(apply_rules(df, spec))
+    df = prepare(df, spec)
+    typed = df.select(typed_projection(df, spec))
+    ok = validity(spec, df.columns)
+    flagged = typed.select([F.when(ok, F.col(c)).alias(c) for c in typed.columns] + [ok.alias("_ok")])
+    grouped = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    kept = grouped.filter(F.when(F.col("_n") > 0, F.col("_ok")))
+    rules_by_name = {c.name: c.rule for c in spec.columns}
+    out = []
+    for name in typed.columns:
+        stand_in = _stand_in(rules_by_name.get(name))
+        out.append(F.coalesce(F.col(name), stand_in).alias(name) if stand_in is not None else F.col(name))
+    return kept.select(out)
