@@ -299,6 +299,126 @@ RATE_YEAR_REGRESSION = _with("film") + (
     "FROM film WHERE isfinite(rental_rate)"
 )
 
+# Data quality ----------------------------------------------------------------
+
+
+def _null_token(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '(?i){_SPACE}*null{_SPACE}*') THEN NULL ELSE {c} END"
+
+
+TRIM_HEADERS = "SELECT * FROM rental_sheet"
+
+REQUIRE_COLUMNS = "SELECT * FROM film_sheet"
+
+NULL_TOKEN_TO_NULL = "SELECT " + ", ".join(
+    f'{_null_token(c.name)} AS "{c.name}"' for c in specs.CUSTOMER.columns
+) + " FROM customer_sheet"
+
+
+def _audit(spec: specs.TableSpec) -> str:
+    return (
+        f"SELECT '{spec.name}' AS table_name, r.n AS raw_rows, r.n - p.n AS rejected_rows, "
+        f"p.n - c.n AS duplicate_rows, c.n AS clean_rows FROM (SELECT count(*) AS n FROM {spec.sheet}) r, "
+        f"(SELECT count(*) AS n FROM ({_passing(spec)})) p, (SELECT count(*) AS n FROM ({_clean(spec)})) c"
+    )
+
+
+ROW_COUNT_AUDIT = " UNION ALL ".join(_audit(t) for t in specs.TABLES)
+
+
+def _profile(spec: specs.TableSpec) -> str:
+    parts = []
+    for c in spec.columns:
+        col = f'"{c.name}"'
+        check = _check(c.rule, _typed(c.rule, col))
+        failed = f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT coalesce({check}, false))" if check else "0"
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, '{c.name}' AS column_name, "
+            f"count(*) FILTER (WHERE {col} IS NULL) AS null_cells, "
+            f"count(*) FILTER (WHERE {col} IS NOT NULL AND trim({col}, ' ') = '') AS blank_cells, "
+            f"{failed} AS failed_cells FROM {spec.sheet}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_QUALITY_PROFILE = " UNION ALL ".join(_profile(t) for t in specs.TABLES)
+
+
+def _first_failure(spec: specs.TableSpec) -> str:
+    cases = []
+    for c in spec.columns:
+        check = _check(c.rule, _typed(c.rule, f'"{c.name}"'))
+        if check:
+            cases.append(f"WHEN NOT coalesce({check}, false) THEN '{c.name}'")
+    return "CASE " + " ".join(cases) + " END"
+
+
+REJECTED_ROWS_QUARANTINE = (
+    f"SELECT * FROM (SELECT *, {_first_failure(specs.RENTAL)} AS failed_column FROM rental_sheet) "
+    "WHERE failed_column IS NOT NULL"
+)
+
+CONFLICTING_KEY_REPORT = _with("store", "customer", "film", "inventory", "rental") + " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, CAST({t.key} AS BIGINT) AS key_value, count(*) AS versions "
+    f"FROM {t.name} GROUP BY {t.key} HAVING count(*) >= 2"
+    for t in specs.TABLES
+)
+
+ORPHAN_REFERENCES = _with("store", "customer", "film", "inventory", "rental") + " UNION ALL ".join(
+    f"SELECT '{child}.{col}' AS reference, count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_values "
+    f"FROM {child} WHERE {col} NOT IN (SELECT {key} FROM {parent})"
+    for child, col, parent, key in (
+        ("rental", "inventory_id", "inventory", "inventory_id"),
+        ("rental", "customer_id", "customer", "customer_id"),
+        ("inventory", "film_id", "film", "film_id"),
+        ("inventory", "store_id", "store", "store_id"),
+        ("customer", "store_id", "store", "store_id"),
+    )
+)
+
+PRIMARY_KEY_CHECK = _with("rental") + (
+    "SELECT CAST(rental_id AS BIGINT) AS rental_id, 'repeated' AS reason FROM rental GROUP BY rental_id "
+    "HAVING count(*) >= 2 UNION ALL SELECT DISTINCT CAST(rental_id AS BIGINT), 'in_target' FROM rental "
+    "WHERE rental_id IN (SELECT rental_id FROM loaded_rental)"
+)
+
+
+def _money_breaks(c: str) -> str:
+    return (
+        f"({c} IS NOT NULL AND (NOT isfinite({c}) OR abs(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,10)), 2)) "
+        f">= 1000))"
+    )
+
+
+CONFORM_TO_SCHEMA = _with("film") + (
+    "SELECT DISTINCT film_id, column_name FROM (SELECT film_id, " + _null_token("title") + " AS title, "
+    + _null_token("rating") + " AS rating, " + _null_token("original_language_id") + " AS oli, "
+    "rental_rate, replacement_cost FROM film) f, LATERAL (SELECT unnest(["
+    "CASE WHEN length(title) > 100 THEN 'title' END, "
+    "CASE WHEN length(rating) > 20 THEN 'rating' END, "
+    f"CASE WHEN {_money_breaks('rental_rate')} THEN 'rental_rate' END, "
+    f"CASE WHEN {_money_breaks('replacement_cost')} THEN 'replacement_cost' END, "
+    "CASE WHEN oli IS NOT NULL AND NOT (regexp_full_match(oli, ' *[+-]?[0-9]+ *') "
+    "AND TRY_CAST(trim(oli, ' ') AS INTEGER) IS NOT NULL) THEN 'original_language_id' END"
+    "]) AS column_name) x WHERE column_name IS NOT NULL"
+)
+
+OPEN_RENTALS = _with("rental") + (
+    f"SELECT DISTINCT {_int('rental_id')} AS rental_id, {_timestamp('rental_date')} AS rental_date, "
+    f"{_int('inventory_id')} AS inventory_id, {_int('customer_id')} AS customer_id FROM rental_sheet "
+    f"WHERE {_int('rental_id')} IS NOT NULL AND {_timestamp('rental_date')} IS NOT NULL "
+    f"AND {_int('inventory_id')} IS NOT NULL AND {_int('customer_id')} IS NOT NULL "
+    f"AND {_timestamp('last_update')} IS NOT NULL "
+    "AND (return_date IS NULL OR trim(return_date, ' ') = '' OR lower(trim(return_date, ' ')) = 'null') "
+    f"AND {_int('rental_id')} NOT IN (SELECT rental_id FROM rental)"
+)
+
+EMAIL_DUPLICATES = _with("customer") + (
+    f"SELECT email, list_sort(list(DISTINCT customer_id)) AS customer_ids FROM (SELECT "
+    f"lower(regexp_replace(email, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS email, customer_id FROM customer "
+    "WHERE email IS NOT NULL) GROUP BY email HAVING count(DISTINCT customer_id) >= 2"
+)
+
 BY_QUERY = {
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
@@ -340,4 +460,16 @@ BY_QUERY = {
     "customers_by_store": CUSTOMERS_BY_STORE,
     "legacy_id_crosswalk": LEGACY_ID_CROSSWALK,
     "rate_year_regression": RATE_YEAR_REGRESSION,
+    "trim_headers": TRIM_HEADERS,
+    "require_columns": REQUIRE_COLUMNS,
+    "null_token_to_null": NULL_TOKEN_TO_NULL,
+    "row_count_audit": ROW_COUNT_AUDIT,
+    "column_quality_profile": COLUMN_QUALITY_PROFILE,
+    "rejected_rows_quarantine": REJECTED_ROWS_QUARANTINE,
+    "conflicting_key_report": CONFLICTING_KEY_REPORT,
+    "orphan_references": ORPHAN_REFERENCES,
+    "primary_key_check": PRIMARY_KEY_CHECK,
+    "conform_to_schema": CONFORM_TO_SCHEMA,
+    "open_rentals": OPEN_RENTALS,
+    "email_duplicates": EMAIL_DUPLICATES,
 }
