@@ -102,3 +102,20 @@ def test_stream_ingest_equals_batch_run_across_restarts(spark, scratch_dir):
     got = {r.table_name: (r.files_seen, r.clean_rows) for r in workbook_stream.ingest_report(spark, out).collect()}
     batch = {r.table_name: r.clean_rows for r in jobs.workbook_etl_run(spark, folder, f"{scratch_dir}/batch").collect()}
     assert got == {name: (len(paths), rows) for name, rows in batch.items()}
+
+
+def test_pipeline_and_ingest_agree_with_workbook_run(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    run = {r.table_name: r for r in jobs.workbook_etl_run(spark, folder, f"{scratch_dir}/run").collect()}
+    pipe = {r.table_name: r for r in jobs.end_to_end_pipeline(spark, folder, f"{scratch_dir}/pipe").collect()}
+    for name, r in run.items():
+        assert (pipe[name].raw_rows, pipe[name].clean_rows) == (r.raw_rows, r.clean_rows)
+        assert pipe[name].target_rows >= pipe[name].rows_written
+    report = {r.sheet: r for r in jobs.multi_sheet_ingest(spark, folder).collect()}
+    per_file = jobs.workbook_ingest(spark, folder).groupBy("sheet").agg(
+        F.count_if("present").alias("with"), F.count_if(~F.col("present")).alias("without"),
+        F.coalesce(F.sum("data_rows"), F.lit(0)).alias("rows")).collect()
+    for r in per_file:
+        got = report[r.sheet]
+        assert (got.files_with_sheet, got.files_without_sheet, got.data_rows) == (r["with"], r["without"], r["rows"])
+        assert run[r.sheet].files_without_sheet == r["without"]

@@ -451,3 +451,20 @@ def workbook_stream_ingest(spark: SparkSession, folder: str, out_root: str | Non
     )
     workbook_stream.run_ingest(files, out_root, f"{out_root}/checkpoint")
     return workbook_stream.ingest_report(spark, out_root)
+
+
+def multi_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the five named sheets of every workbook; report, per sheet, the
+    files that have it, the files that lack it and the data rows read."""
+    decoded = workbooks.decode_files(read_table(spark, folder, "workbook_files"))
+    _, report = workbooks.ingest_sheets(decoded)
+    return report
+
+
+def end_to_end_pipeline(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Workbooks in, answers out: decode every workbook's five sheets, then
+    run the whole batch (clean, publish Parquet, load the database, answer)."""
+    out_root = out_root or work_dir(spark, "pipeline")
+    return pipeline.workbook_pipeline(
+        spark, read_table(spark, folder, "workbook_files"), _database(spark, folder), out_root
+    )
