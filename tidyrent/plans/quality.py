@@ -244,9 +244,10 @@ def conform_violations(clean: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return broken.distinct()
 
 
-def violating_rows(clean: DataFrame, spec: specs.TableSpec, target: DataFrame | None) -> DataFrame:
-    """Batch rows a load would refuse: bad key (null, shared by unequal rows,
-    already in the target) or a value breaking its declared type."""
+def flag_violations(clean: DataFrame, spec: specs.TableSpec, target: DataFrame | None) -> DataFrame:
+    """Batch rows with `_bad`: true when a load would refuse the row for a bad
+    key (null, shared by unequal rows, already in the target) or a value
+    breaking its declared type."""
     key = spec.key
     types = dict(clean.dtypes)
     loaded = clean.select(
@@ -261,13 +262,28 @@ def violating_rows(clean: DataFrame, spec: specs.TableSpec, target: DataFrame |
             pred = ~pred
         bad_type = bad_type | (F.col(name).isNotNull() & F.coalesce(pred, F.lit(False)))
     counts = loaded.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    flagged = loaded.join(counts, key, "left").withColumn("_bad", bad_type | F.col(key).isNull() | (F.col("_versions") > 1))
+    flagged = loaded.join(counts, key, "left").withColumn(
+        "_bad", bad_type | F.col(key).isNull() | (F.col("_versions") > 1)
+    )
     if target is not None:
         existing = target.select(F.col(key).cast("bigint").alias("_k")).distinct().withColumn("_hit", F.lit(True))
         flagged = flagged.join(existing, F.col(key).cast("bigint") == F.col("_k"), "left").withColumn(
             "_bad", F.col("_bad") | F.coalesce(F.col("_hit"), F.lit(False))
         ).drop("_k", "_hit")
-    return flagged.filter("_bad").drop("_versions", "_bad")
+    return flagged.drop("_versions")
+
+
+def violating_rows(clean: DataFrame, spec: specs.TableSpec, target: DataFrame | None) -> DataFrame:
+    """Batch rows a load would refuse."""
+    return flag_violations(clean, spec, target).filter("_bad").drop("_bad")
+
+
+def violation_counts(clean: DataFrame, spec: specs.TableSpec, target: DataFrame | None) -> tuple[int, int]:
+    """(batch rows, violating rows) from one aggregation."""
+    row = flag_violations(clean, spec, target).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad")
+    ).first()
+    return int(row["rows"]), int(row["bad"])
 
 
 def open_rentals(raw: DataFrame) -> DataFrame:
