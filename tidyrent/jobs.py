@@ -19,7 +19,7 @@ from tidyrent.plans import arrival, estimates, identity, insights, loading, pipe
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
-from tidyrent.sources.sheets import read_clean, read_sheet, read_table, table_path
+from tidyrent.sources.sheets import read_clean, read_passing, read_sheet, read_table, table_path
 from tidyrent.streaming import rentals as rentals_stream
 from tidyrent.streaming import workbooks as workbook_stream
 
@@ -98,7 +98,11 @@ def clean_rental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Questions over the clean tables
+# Questions over the clean tables. Questions whose answer does not depend on
+# repeated rows (distinct values, existence, distinct result rows) read the
+# rule-passing rows of only the columns they need (`read_passing`), which skips
+# the full-row dedup shuffle and wide text columns; the others read the clean
+# tables.
 
 
 def top_special_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,11 +162,11 @@ def rentals_by_staff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.monthly_active_customers(read_clean(spark, folder, "rental"))
+    return insights.monthly_active_customers(read_passing(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.rental_cohorts(read_clean(spark, folder, "rental"))
+    return insights.rental_cohorts(read_passing(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def monthly_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,27 +183,29 @@ def rental_hold_time_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return insights.overdue_rentals(
-        read_clean(spark, folder, "rental"),
-        read_clean(spark, folder, "inventory"),
-        read_clean(spark, folder, "film"),
+        read_passing(spark, folder, "rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date"),
+        read_passing(spark, folder, "inventory", "inventory_id", "film_id"),
+        read_passing(spark, folder, "film", "film_id", "rental_duration"),
     )
 
 
 def rental_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.rental_date_anomalies(read_clean(spark, folder, "rental"))
+    return insights.rental_date_anomalies(
+        read_passing(spark, folder, "rental", "rental_id", "rental_date", "return_date")
+    )
 
 
 def films_never_rented(spark: SparkSession, folder: str) -> DataFrame:
     return insights.films_never_rented(
-        read_clean(spark, folder, "film"),
-        read_clean(spark, folder, "inventory"),
-        read_clean(spark, folder, "rental"),
+        read_passing(spark, folder, "film", "film_id"),
+        read_passing(spark, folder, "inventory", "inventory_id", "film_id"),
+        read_passing(spark, folder, "rental", "inventory_id"),
     )
 
 
 def customers_without_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customers_without_rentals(
-        read_clean(spark, folder, "customer"), read_clean(spark, folder, "rental")
+        read_passing(spark, folder, "customer", "customer_id"), read_passing(spark, folder, "rental", "customer_id")
     )
 
 
@@ -224,7 +230,9 @@ def rentals_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copies_per_film_store(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.copies_per_film_store(read_clean(spark, folder, "inventory"))
+    return insights.copies_per_film_store(
+        read_passing(spark, folder, "inventory", "film_id", "store_id", "inventory_id")
+    )
 
 
 def inventory_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,15 +242,15 @@ def inventory_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.customers_by_store(read_clean(spark, folder, "customer"))
+    return insights.customers_by_store(read_passing(spark, folder, "customer", "store_id", "customer_id", "active"))
 
 
 def email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.email_duplicates(read_clean(spark, folder, "customer"))
+    return insights.email_duplicates(read_passing(spark, folder, "customer", "email", "customer_id"))
 
 
 def legacy_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.legacy_id_crosswalk(read_clean(spark, folder, "customer"))
+    return insights.legacy_id_crosswalk(read_passing(spark, folder, "customer", "customer_id_old", "customer_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -421,7 +429,8 @@ def rental_stream_top_customers(spark: SparkSession, folder: str, out_root: str
 
 def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_customers_by_store(
-        read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory")
+        read_passing(spark, folder, "rental", "inventory_id", "customer_id"),
+        read_passing(spark, folder, "inventory", "inventory_id", "store_id").distinct(),
     )
 
 
@@ -436,7 +445,9 @@ def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return identity.customer_identity_clusters(read_clean(spark, folder, "customer"))
+    return identity.customer_identity_clusters(
+        read_passing(spark, folder, "customer", "customer_id", "email", "customer_id_old")
+    )
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:

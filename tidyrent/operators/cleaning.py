@@ -221,3 +221,22 @@ def clean_table(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
         stand_in = _stand_in(rules_by_name.get(name))
         out.append(F.coalesce(F.col(name), stand_in).alias(name) if stand_in is not None else F.col(name))
     return kept.select(out)
+
+
+def passing_rows(df: DataFrame, spec: specs.TableSpec, columns: list[str]) -> DataFrame:
+    """Typed `columns` of the rows that pass every rule, repeats kept.
+
+    For questions with set semantics (distinct values, existence, distinct
+    result rows) these give the same answer as the clean table without its
+    full-row dedup: no shuffle of whole rows, and only the checked columns
+    and `columns` are read from storage.
+    """
+    df = prepare(df, spec)
+    typed = df.select(typed_projection(df, spec))
+    kept = typed.filter(validity(spec, df.columns))
+    rules_by_name = {c.name: c.rule for c in spec.columns}
+    out = []
+    for name in columns:
+        stand_in = _stand_in(rules_by_name.get(name))
+        out.append(F.coalesce(F.col(name), stand_in).alias(name) if stand_in is not None else F.col(name))
+    return kept.select(out)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent import specs
-from tidyrent.operators.cleaning import clean_table
+from tidyrent.operators.cleaning import clean_table, passing_rows
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,3 +43,9 @@ def read_sheet(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The clean version of one table, straight from its raw sheet."""
     return clean_table(read_sheet(spark, folder, table), specs.BY_NAME[table])
+
+
+def read_passing(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """Typed columns of the rows of a sheet that pass its rules, before the
+    dedup; for questions whose answer does not depend on repeated rows."""
+    return passing_rows(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns))
