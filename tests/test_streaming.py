@@ -57,3 +57,26 @@ def test_daily_counts_job(spark):
     got = jobs.rental_stream_daily_counts(spark, folder)
     assert got.groupBy().sum("rentals").first()[0] == jobs.monthly_rentals_by_store(spark, folder).groupBy().sum(
         "rentals").first()[0]
+
+
+def test_snapshots_give_the_same_current_values(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    parts = _split(spark, folder, f"{scratch_dir}/parts", parts=6)
+    incoming = f"{scratch_dir}/incoming"
+    os.makedirs(incoming)
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(f"{part}/{name}", f"{incoming}/{i}-{name}")
+    inv = read_clean(spark, folder, "inventory")
+    raw = rentals.rental_stream(spark, incoming)
+    counts = rentals.daily_counts(rentals.clean_stream(raw), inv)
+    out = f"{scratch_dir}/daily"
+    rentals.run_changelog(counts, out, f"{scratch_dir}/ckpt", ["store_id", "day"], snapshot_every=2)
+    assert os.path.isdir(f"{out}/snapshots")
+    got = rentals.current_values(spark, out, ["store_id", "day"], "store_id int, day date, rentals bigint")
+    from tidyrent.functions.time import utc_date
+    from pyspark.sql import functions as F
+    expected = (read_clean(spark, folder, "rental").join(inv, "inventory_id")
+                .groupBy("store_id", utc_date(F.col("rental_date")).alias("day")).count())
+    assert_same_rows(got.collect(), expected.collect())

@@ -11,7 +11,8 @@ resumes where it stopped and a replayed micro-batch changes nothing:
   a row);
 * running counts are stateful aggregations in update mode; each micro-batch
   writes the groups it changed into its own `batch_id=<n>` folder, replaced on
-  replay, and the current value of a group is its value in the latest batch.
+  replay, and the current value of a group is its value in the latest batch;
+  periodic snapshots bound what a reader has to scan.
 
 The static tables (inventory, customers, stores) join the stream as
 stream-static joins.
@@ -76,12 +77,24 @@ def run_clean_sink(raw: DataFrame, sink: str, checkpoint: str) -> None:
     _run(query)
 
 
-def run_changelog(counts: DataFrame, out: str, checkpoint: str, after_batch=None) -> None:
+SNAPSHOT_EVERY = 16
+
+
+def run_changelog(counts: DataFrame, out: str, checkpoint: str, keys: list[str], after_batch=None,
+                  snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Run a streaming aggregation in update mode, writing each micro-batch's
-    changed groups to `out/changes/batch_id=<n>` (replaced on replay)."""
+    changed groups to `out/changes/batch_id=<n>` (replaced on replay).
+
+    Every `snapshot_every` batches the current value of every group is also
+    written to `out/snapshots/batch_id=<n>`, so reading the current values
+    never needs more than one snapshot and the changes after it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        if batch_id % snapshot_every == snapshot_every - 1:
+            current = current_values(batch.sparkSession, out, keys, batch.schema.simpleString())
+            current.write.mode("overwrite").parquet(f"{out}/snapshots/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
@@ -95,14 +108,37 @@ def run_changelog(counts: DataFrame, out: str, checkpoint: str, after_batch=None
     _run(query)
 
 
-def current_values(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest value of every group written by `run_changelog`."""
-    path = f"{out}/changes"
+def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
+    """Batch id of the newest complete snapshot, if any."""
+    path = f"{out}/snapshots"
     if not _exists(spark, path):
+        return None
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return max(ids) if ids else None
+
+
+def current_values(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest value of every group written by `run_changelog`: the newest
+    snapshot and the changes written after it, newest batch winning."""
+    if not _exists(spark, f"{out}/changes"):
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
-    latest = changes.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(latest, [*keys, "batch_id"]).drop("batch_id")
+    changes = spark.read.parquet(f"{out}/changes")
+    snapshot_id = _latest_snapshot(spark, out)
+    if snapshot_id is not None:
+        snapshot = spark.read.parquet(f"{out}/snapshots/batch_id={snapshot_id}")
+        changes = snapshot.withColumn("batch_id", F.lit(snapshot_id)).unionByName(
+            changes.filter(F.col("batch_id") > snapshot_id)
+        )
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -165,12 +201,12 @@ def rank_customers(per_customer: DataFrame, customer: DataFrame, k: int = 5) ->
 
 
 def run_store_counts(raw: DataFrame, inventory: DataFrame, store: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_changelog(store_counts(clean_stream(raw), inventory, store), out, checkpoint)
+    run_changelog(store_counts(clean_stream(raw), inventory, store), out, checkpoint, ["store_id"])
     return current_values(raw.sparkSession, out, ["store_id"], "store_id int, total bigint")
 
 
 def run_daily_counts(raw: DataFrame, inventory: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_changelog(daily_counts(clean_stream(raw), inventory), out, checkpoint)
+    run_changelog(daily_counts(clean_stream(raw), inventory), out, checkpoint, ["store_id", "day"])
     return current_values(raw.sparkSession, out, ["store_id", "day"], "store_id int, day date, rentals bigint")
 
 
@@ -184,7 +220,8 @@ def run_top_customers(raw: DataFrame, inventory: DataFrame, customer: DataFrame,
         rank_customers(per_customer, customer, k).write.mode("overwrite").parquet(f"{out}/top")
         log.info("top customers refreshed after batch %d", batch_id)
 
-    run_changelog(customer_counts(clean_stream(raw), inventory), out, checkpoint, after_batch=refresh)
+    run_changelog(customer_counts(clean_stream(raw), inventory), out, checkpoint, ["customer_id"],
+                  after_batch=refresh)
     spark = raw.sparkSession
     if not _exists(spark, f"{out}/top"):
         return spark.createDataFrame([], "rank int, customer_id int, first_name string, last_name string, total bigint")
