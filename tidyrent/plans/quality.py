@@ -207,7 +207,8 @@ def _numeric_bounds(declared: str) -> tuple[int, int] | None:
 
 
 def type_violation(name: str, declared: str, dtype: str) -> Column | None:
-    """Predicate telling that a non-null value breaks its declared type."""
+    """Predicate telling that a non-null value breaks its declared type, or
+    None when every value of that Spark type fits."""
     c = F.col(name)
     if (n := _varchar_limit(declared)) is not None:
         return F.char_length(c) > n
@@ -217,30 +218,39 @@ def type_violation(name: str, declared: str, dtype: str) -> Column | None:
         rounded = F.round(c.cast("double"), scale)
         return ~(F.abs(rounded) < F.lit(limit))
     if declared.upper() == "INTEGER" and dtype == "string":
-        return c.rlike(r"^ *[+-]?[0-9]+ *$") & F.trim(c).try_cast("int").isNotNull()
+        fits = c.rlike(r"^ *[+-]?[0-9]+ *$") & F.trim(c).try_cast("int").isNotNull()
+        return ~fits
     return None
 
 
-def conform_violations(clean: DataFrame, spec: specs.TableSpec) -> DataFrame:
-    """(key, column_name) for every value that breaks its declared type.
-
-    Text cells spelling NULL count as null, as they would be loaded.
-    """
+def as_loaded(clean: DataFrame) -> DataFrame:
+    """Clean rows as a load sees them: text spelling NULL becomes null."""
     types = dict(clean.dtypes)
-    loaded = clean.select(
+    return clean.select(
         [rules.null_token_to_null(c).alias(c) if types[c] == "string" else F.col(c) for c in clean.columns]
     )
-    checks = []
+
+
+def broken_columns(clean: DataFrame, spec: specs.TableSpec) -> list[tuple[str, Column]]:
+    """(column, predicate) pairs: the predicate holds when the column's
+    non-null value breaks its declared type."""
+    types = dict(clean.dtypes)
+    out = []
     for name, declared in spec.declared:
         pred = type_violation(name, declared, types.get(name, "string"))
-        if pred is None:
-            continue
-        if declared.upper() == "INTEGER":
-            pred = ~pred  # for integer text the predicate above says "fits"
-        checks.append(F.when(F.col(name).isNotNull() & F.coalesce(pred, F.lit(False)), F.lit(name)))
+        if pred is not None:
+            out.append((name, F.col(name).isNotNull() & F.coalesce(pred, F.lit(False))))
+    return out
+
+
+def conform_violations(clean: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """(key, column_name) for every value that breaks its declared type."""
+    checks = [F.when(pred, F.lit(name)) for name, pred in broken_columns(clean, spec)]
     if not checks:
         return clean.sparkSession.createDataFrame([], f"{spec.key} int, column_name string")
-    broken = loaded.select(spec.key, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("column_name"))
+    broken = as_loaded(clean).select(
+        spec.key, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("column_name")
+    )
     return broken.distinct()
 
 
@@ -249,18 +259,10 @@ def flag_violations(clean: DataFrame, spec: specs.TableSpec, target: DataFrame |
     key (null, shared by unequal rows, already in the target) or a value
     breaking its declared type."""
     key = spec.key
-    types = dict(clean.dtypes)
-    loaded = clean.select(
-        [rules.null_token_to_null(c).alias(c) if types[c] == "string" else F.col(c) for c in clean.columns]
-    )
+    loaded = as_loaded(clean)
     bad_type = F.lit(False)
-    for name, declared in spec.declared:
-        pred = type_violation(name, declared, types.get(name, "string"))
-        if pred is None:
-            continue
-        if declared.upper() == "INTEGER":
-            pred = ~pred
-        bad_type = bad_type | (F.col(name).isNotNull() & F.coalesce(pred, F.lit(False)))
+    for _, pred in broken_columns(clean, spec):
+        bad_type = bad_type | pred
     counts = loaded.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
     flagged = loaded.join(counts, key, "left").withColumn(
         "_bad", bad_type | F.col(key).isNull() | (F.col("_versions") > 1)
