@@ -385,8 +385,8 @@ PRIMARY_KEY_CHECK = _with("rental") + (
 
 def _money_breaks(c: str) -> str:
     return (
-        f"({c} IS NOT NULL AND (NOT isfinite({c}) OR abs(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,10)), 2)) "
-        f">= 1000))"
+        f"({c} IS NOT NULL AND (NOT isfinite({c}) OR coalesce(abs(round(TRY_CAST(CAST({c} AS VARCHAR) "
+        f"AS DECIMAL(38,10)), 2)) >= 1000, false)))"
     )
 
 
@@ -419,6 +419,111 @@ EMAIL_DUPLICATES = _with("customer") + (
     "WHERE email IS NOT NULL) GROUP BY email HAVING count(DISTINCT customer_id) >= 2"
 )
 
+# Loads, copies and streams ----------------------------------------------------
+
+
+def _type_breaks(spec: specs.TableSpec) -> str:
+    """SQL predicate over a clean row: some value breaks its declared type."""
+    parts = []
+    for c in spec.columns:
+        col = f'"{c.name}"'
+        d = c.declared.upper().replace(" ", "")
+        loaded = _null_token(col) if c.rule in (specs.TRIM, specs.KEEP) else col
+        if d.startswith("VARCHAR("):
+            parts.append(f"coalesce(length({loaded}) > {int(d[8:-1])}, false)")
+        elif d.startswith("NUMERIC"):
+            parts.append(_money_breaks(col))
+        elif d == "INTEGER" and c.rule == specs.KEEP:
+            parts.append(
+                f"({loaded} IS NOT NULL AND NOT (regexp_full_match({loaded}, ' *[+-]?[0-9]+ *') "
+                f"AND TRY_CAST(trim({loaded}, ' ') AS INTEGER) IS NOT NULL))"
+            )
+    return " OR ".join(parts) if parts else "false"
+
+
+def _load_outcome(spec: specs.TableSpec) -> str:
+    """(table_name, clean_rows, violations) for one clean table against its
+    target: loaded_rental for rental, empty otherwise."""
+    in_target = f" OR {spec.key} IN (SELECT rental_id FROM loaded_rental)" if spec.name == "rental" else ""
+    return (
+        f"SELECT '{spec.name}' AS table_name, count(*) AS clean_rows, count(*) FILTER (WHERE {spec.key} IN "
+        f"(SELECT {spec.key} FROM {spec.name} GROUP BY {spec.key} HAVING count(*) > 1){in_target} OR "
+        f"{_type_breaks(spec)}) AS violations FROM {spec.name}"
+    )
+
+
+_OUTCOMES = "outcomes AS (" + " UNION ALL ".join(_load_outcome(t) for t in specs.TABLES) + ")"
+_RAW_ROWS = "raw AS (" + " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, count(*) AS raw_rows FROM {t.sheet}" for t in specs.TABLES
+) + ")"
+_ALL = _with("store", "customer", "film", "inventory", "rental")
+
+ISOLATED_TABLE_LOAD = _ALL.rstrip() + ", " + _OUTCOMES + (
+    " SELECT table_name, CASE WHEN violations > 0 THEN 'refused' ELSE 'loaded' END AS status, "
+    "CASE WHEN violations > 0 THEN 0 ELSE clean_rows END AS rows_written, violations FROM outcomes"
+)
+
+RENTAL_ETL_RUN = _ALL.rstrip() + ", " + _OUTCOMES + ", " + _RAW_ROWS + (
+    " SELECT o.table_name, r.raw_rows, o.clean_rows, CASE WHEN violations > 0 THEN 'refused' ELSE 'loaded' END "
+    "AS load_status, CASE WHEN violations > 0 THEN 0 ELSE o.clean_rows END AS rows_written, "
+    "CASE WHEN violations > 0 THEN 0 ELSE o.clean_rows END + CASE WHEN o.table_name = 'rental' "
+    "THEN (SELECT count(*) FROM loaded_rental) ELSE 0 END AS target_rows FROM outcomes o "
+    "JOIN raw r ON o.table_name = r.table_name"
+)
+
+RERUN_AFTER_STOP = _ALL.rstrip() + ", " + _OUTCOMES + (
+    " SELECT table_name, clean_rows AS parquet_rows, CASE WHEN violations > 0 THEN 0 ELSE clean_rows END + "
+    "CASE WHEN table_name = 'rental' THEN (SELECT count(*) FROM loaded_rental) ELSE 0 END AS target_rows, "
+    "CASE WHEN clean_rows > 0 THEN 'refused' ELSE 'loaded' END AS second_status FROM outcomes"
+)
+
+PUBLISH_CLEAN_PARQUET = _ALL + " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, count(*) AS rows_in_folder FROM {t.name}" for t in specs.TABLES
+)
+
+CREATE_DECLARED_TABLES = (
+    "SELECT * FROM (VALUES ('store', false, 0), ('customer', false, 0), ('film', false, 0), "
+    "('inventory', false, 0)) t(table_name, existed, rows_after) UNION ALL "
+    "SELECT 'rental', true, count(*) FROM loaded_rental"
+)
+
+_BATCH = (
+    "batch AS (SELECT CAST(rental_id AS BIGINT) AS rental_id, " + _int("staff_id") + " AS staff_id, "
+    "CAST(inventory_id AS BIGINT) AS inventory_id, CAST(customer_id AS BIGINT) AS customer_id, rental_date, "
+    "return_date, last_update FROM rental)"
+)
+_TARGET = (
+    "target AS (SELECT rental_id, staff_id, inventory_id, customer_id, rental_date, return_date, "
+    "last_update FROM loaded_rental)"
+)
+_SINGLE = "single AS (SELECT * FROM batch WHERE rental_id IN (SELECT rental_id FROM batch GROUP BY rental_id " \
+          "HAVING count(*) = 1))"
+
+JDBC_APPEND = _with("rental").rstrip() + ", " + _BATCH + ", " + _TARGET + (
+    " SELECT * FROM target UNION ALL SELECT * FROM batch WHERE (SELECT count(*) FROM batch) > 0 AND "
+    "NOT EXISTS (SELECT 1 FROM batch GROUP BY rental_id HAVING count(*) > 1) AND "
+    "NOT EXISTS (SELECT 1 FROM batch WHERE rental_id IS NULL OR rental_id IN (SELECT rental_id FROM target))"
+)
+
+IDEMPOTENT_RENTAL_LOAD = _with("rental").rstrip() + ", " + _BATCH + ", " + _TARGET + ", " + _SINGLE + (
+    " SELECT * FROM target UNION ALL SELECT * FROM single WHERE rental_id NOT IN (SELECT rental_id FROM target)"
+)
+
+RENTAL_UPSERT = _with("rental").rstrip() + ", " + _BATCH + ", " + _TARGET + ", " + _SINGLE + (
+    ", changes AS (SELECT s.* FROM single s LEFT JOIN target t ON s.rental_id = t.rental_id "
+    "WHERE t.rental_id IS NULL OR s.last_update > t.last_update) "
+    "SELECT * FROM target WHERE rental_id NOT IN (SELECT rental_id FROM changes) UNION ALL SELECT * FROM changes"
+)
+
+PARQUET_OVERWRITE = CLEAN_FILM
+RENTAL_STREAM_CLEAN = CLEAN_RENTAL
+RENTAL_STREAM_STORE_COUNTS = RENTALS_BY_STORE
+RENTAL_STREAM_TOP_CUSTOMERS = TOP_CUSTOMERS
+RENTAL_STREAM_DAILY_COUNTS = _with("rental", "inventory") + (
+    "SELECT i.store_id, CAST(r.rental_date AS DATE) AS day, count(*) AS rentals FROM rental r "
+    "JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1, 2"
+)
+
 BY_QUERY = {
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
@@ -472,4 +577,17 @@ BY_QUERY = {
     "conform_to_schema": CONFORM_TO_SCHEMA,
     "open_rentals": OPEN_RENTALS,
     "email_duplicates": EMAIL_DUPLICATES,
+    "isolated_table_load": ISOLATED_TABLE_LOAD,
+    "rental_etl_run": RENTAL_ETL_RUN,
+    "rerun_after_stop": RERUN_AFTER_STOP,
+    "publish_clean_parquet": PUBLISH_CLEAN_PARQUET,
+    "create_declared_tables": CREATE_DECLARED_TABLES,
+    "jdbc_append": JDBC_APPEND,
+    "idempotent_rental_load": IDEMPOTENT_RENTAL_LOAD,
+    "rental_upsert": RENTAL_UPSERT,
+    "parquet_overwrite": PARQUET_OVERWRITE,
+    "rental_stream_clean": RENTAL_STREAM_CLEAN,
+    "rental_stream_store_counts": RENTAL_STREAM_STORE_COUNTS,
+    "rental_stream_top_customers": RENTAL_STREAM_TOP_CUSTOMERS,
+    "rental_stream_daily_counts": RENTAL_STREAM_DAILY_COUNTS,
 }
