@@ -13,12 +13,8 @@ SHEETS = ("store_sheet", "customer_sheet", "film_sheet", "inventory_sheet", "ren
 
 
 def data_dir(name: str) -> str:
-    """A data set folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    root = os.environ["TEST_DATA_DIR"]
-    if name == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, name)
+    """A data set folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
