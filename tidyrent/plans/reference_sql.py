@@ -524,6 +524,16 @@ RENTAL_STREAM_DAILY_COUNTS = _with("rental", "inventory") + (
     "JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1, 2"
 )
 
+CUSTOMER_IDENTITY_CLUSTERS = "WITH RECURSIVE " + _with("customer")[len("WITH "):].rstrip() + (
+    ", links AS (SELECT customer_id, 'e:' || lower(regexp_replace(email, '^" + _SPACE + "+|" + _SPACE
+    + "+$', '', 'g')) AS attr FROM customer WHERE email IS NOT NULL UNION SELECT customer_id, 'c:' || "
+    "customer_id_old FROM customer WHERE customer_id_old IS NOT NULL AND customer_id_old <> '' AND "
+    "lower(customer_id_old) <> 'null'), edges AS (SELECT a.customer_id AS src, b.customer_id AS dst FROM links a "
+    "JOIN links b ON a.attr = b.attr), reach(customer_id, label) AS (SELECT DISTINCT customer_id, customer_id "
+    "FROM customer UNION SELECT e.dst, r.label FROM reach r JOIN edges e ON r.customer_id = e.src) "
+    "SELECT customer_id, min(label) AS cluster_id FROM reach GROUP BY customer_id"
+)
+
 BY_QUERY = {
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
@@ -590,4 +600,5 @@ BY_QUERY = {
     "rental_stream_store_counts": RENTAL_STREAM_STORE_COUNTS,
     "rental_stream_top_customers": RENTAL_STREAM_TOP_CUSTOMERS,
     "rental_stream_daily_counts": RENTAL_STREAM_DAILY_COUNTS,
+    "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS,
 }
