@@ -19,7 +19,7 @@ from tidyrent.plans import arrival, estimates, identity, insights, loading, pipe
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
-from tidyrent.sources.sheets import read_clean, read_passing, read_sheet, read_table, table_path
+from tidyrent.sources.sheets import read_clean, read_distinct, read_sheet, read_table, table_path
 from tidyrent.streaming import rentals as rentals_stream
 from tidyrent.streaming import workbooks as workbook_stream
 
@@ -100,9 +100,9 @@ def clean_rental(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Questions over the clean tables. Questions whose answer does not depend on
 # repeated rows (distinct values, existence, distinct result rows) read the
-# rule-passing rows of only the columns they need (`read_passing`), which skips
-# the full-row dedup shuffle and wide text columns; the others read the clean
-# tables.
+# distinct rule-passing tuples of only the columns they need (`read_distinct`),
+# which shuffles those columns instead of whole rows and skips wide text
+# columns; the others read the clean tables.
 
 
 def top_special_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,11 +162,11 @@ def rentals_by_staff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.monthly_active_customers(read_passing(spark, folder, "rental", "customer_id", "rental_date"))
+    return insights.monthly_active_customers(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.rental_cohorts(read_passing(spark, folder, "rental", "customer_id", "rental_date"))
+    return insights.rental_cohorts(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def monthly_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,29 +183,29 @@ def rental_hold_time_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return insights.overdue_rentals(
-        read_passing(spark, folder, "rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date"),
-        read_passing(spark, folder, "inventory", "inventory_id", "film_id"),
-        read_passing(spark, folder, "film", "film_id", "rental_duration"),
+        read_distinct(spark, folder, "rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date"),
+        read_distinct(spark, folder, "inventory", "inventory_id", "film_id"),
+        read_distinct(spark, folder, "film", "film_id", "rental_duration"),
     )
 
 
 def rental_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return insights.rental_date_anomalies(
-        read_passing(spark, folder, "rental", "rental_id", "rental_date", "return_date")
+        read_distinct(spark, folder, "rental", "rental_id", "rental_date", "return_date")
     )
 
 
 def films_never_rented(spark: SparkSession, folder: str) -> DataFrame:
     return insights.films_never_rented(
-        read_passing(spark, folder, "film", "film_id"),
-        read_passing(spark, folder, "inventory", "inventory_id", "film_id"),
-        read_passing(spark, folder, "rental", "inventory_id"),
+        read_distinct(spark, folder, "film", "film_id"),
+        read_distinct(spark, folder, "inventory", "inventory_id", "film_id"),
+        read_distinct(spark, folder, "rental", "inventory_id"),
     )
 
 
 def customers_without_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customers_without_rentals(
-        read_passing(spark, folder, "customer", "customer_id"), read_passing(spark, folder, "rental", "customer_id")
+        read_distinct(spark, folder, "customer", "customer_id"), read_distinct(spark, folder, "rental", "customer_id")
     )
 
 
@@ -231,7 +231,7 @@ def rentals_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def copies_per_film_store(spark: SparkSession, folder: str) -> DataFrame:
     return insights.copies_per_film_store(
-        read_passing(spark, folder, "inventory", "film_id", "store_id", "inventory_id")
+        read_distinct(spark, folder, "inventory", "film_id", "store_id", "inventory_id")
     )
 
 
@@ -242,15 +242,15 @@ def inventory_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.customers_by_store(read_passing(spark, folder, "customer", "store_id", "customer_id", "active"))
+    return insights.customers_by_store(read_distinct(spark, folder, "customer", "store_id", "customer_id", "active"))
 
 
 def email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.email_duplicates(read_passing(spark, folder, "customer", "email", "customer_id"))
+    return insights.email_duplicates(read_distinct(spark, folder, "customer", "email", "customer_id"))
 
 
 def legacy_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.legacy_id_crosswalk(read_passing(spark, folder, "customer", "customer_id_old", "customer_id"))
+    return insights.legacy_id_crosswalk(read_distinct(spark, folder, "customer", "customer_id_old", "customer_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -429,8 +429,8 @@ def rental_stream_top_customers(spark: SparkSession, folder: str, out_root: str
 
 def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_customers_by_store(
-        read_passing(spark, folder, "rental", "inventory_id", "customer_id"),
-        read_passing(spark, folder, "inventory", "inventory_id", "store_id").distinct(),
+        read_distinct(spark, folder, "rental", "inventory_id", "customer_id"),
+        read_distinct(spark, folder, "inventory", "inventory_id", "store_id"),
     )
 
 
@@ -446,7 +446,7 @@ def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.customer_identity_clusters(
-        read_passing(spark, folder, "customer", "customer_id", "email", "customer_id_old")
+        read_distinct(spark, folder, "customer", "customer_id", "email", "customer_id_old")
     )
 
 

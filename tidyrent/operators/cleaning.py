@@ -223,17 +223,21 @@ def clean_table(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return kept.select(out)
 
 
-def passing_rows(df: DataFrame, spec: specs.TableSpec, columns: list[str]) -> DataFrame:
-    """Typed `columns` of the rows that pass every rule, repeats kept.
+def distinct_passing(df: DataFrame, spec: specs.TableSpec, columns: list[str]) -> DataFrame:
+    """Distinct typed tuples of `columns` among the rows that pass every rule.
 
     For questions with set semantics (distinct values, existence, distinct
-    result rows) these give the same answer as the clean table without its
-    full-row dedup: no shuffle of whole rows, and only the checked columns
-    and `columns` are read from storage.
+    result rows) this gives the same answer as the clean table, but the
+    shuffle carries only `columns` (after partial aggregation) instead of
+    whole rows, and the scan reads only the checked columns and `columns`.
+    Built like the recipe, so every rule is evaluated once.
     """
     df = prepare(df, spec)
     typed = df.select(typed_projection(df, spec))
-    kept = typed.filter(validity(spec, df.columns))
+    ok = validity(spec, df.columns)
+    flagged = typed.select([F.when(ok, F.col(c)).alias(c) for c in columns] + [ok.alias("_ok")])
+    grouped = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    kept = grouped.filter(F.when(F.col("_n") > 0, F.col("_ok")))
     rules_by_name = {c.name: c.rule for c in spec.columns}
     out = []
     for name in columns:

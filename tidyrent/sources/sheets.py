@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent import specs
-from tidyrent.operators.cleaning import clean_table, passing_rows
+from tidyrent.operators.cleaning import clean_table, distinct_passing
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,7 +45,7 @@ def read_clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return clean_table(read_sheet(spark, folder, table), specs.BY_NAME[table])
 
 
-def read_passing(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
-    """Typed columns of the rows of a sheet that pass its rules, before the
-    dedup; for questions whose answer does not depend on repeated rows."""
-    return passing_rows(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns))
+def read_distinct(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """Distinct typed tuples of some columns of a sheet's rule-passing rows,
+    for questions whose answer does not depend on repeated rows."""
+    return distinct_passing(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns))
