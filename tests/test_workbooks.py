@@ -14,7 +14,8 @@ REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def make_workbook(sheets: dict[str, str], shared: list[str] | None = None) -> bytes:
-    """A minimal .xlsx package; each sheet is given as its <sheetData> XML."""
+    """A minimal .xlsx package, made up for the test; each sheet is given as
+    its <sheetData> XML."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         entries = "".join(
@@ -51,6 +52,7 @@ def test_headers_aligned_by_name_across_files(spark):
         "rental": '<row r="1"><c r="A1" t="s"><v>0</v></c>' + inline("B1", "rental_id\t") + "</row>"
                   '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="B2"><v>0.1</v></c></row>',
     }, shared=["staff_id", "two"])
+    # file names and contents are made up for the test; the last is deliberately not a workbook
     files = spark.createDataFrame(
         [("a.xlsx", first), ("b .xlsx", second), ("broken.xlsx", b"not a zip")], "path string, content binary")
     decoded = workbooks.decode_files(files, ("rental", "store"))
