@@ -290,23 +290,26 @@ def violation_counts(clean: DataFrame, spec: specs.TableSpec, target: DataFrame
 
 def open_rentals(raw: DataFrame) -> DataFrame:
     """Rentals not yet returned: every rule holds but return_date is missing,
-    and no clean row of the same rental exists."""
+    and no clean row of the same rental exists.
+
+    The open flag is computed next to the typed values and applied after a
+    small aggregate on the four output columns, so each rule runs once.
+    """
     spec = specs.RENTAL
-    annotated = annotate_failures(raw, spec)
-    ret = F.trim(F.col("return_date"))
-    missing_return = F.col("return_date").isNull() | (ret == "") | (F.lower(ret) == "null")
-    others_ok = F.lit(True)
+    df = cleaning.prepare(raw, spec)
+    typed = df.select(*cleaning.typed_projection(df, spec), F.col("return_date").alias("_raw_return"))
+    ret = F.trim(F.col("_raw_return"))
+    missing_return = F.col("_raw_return").isNull() | (ret == "") | (F.lower(ret) == "null")
+    is_open = missing_return
     for c in spec.columns:
         if c.name == "return_date":
             continue
-        check = cleaning.passes(c.rule, F.col(f"_t_{c.name}"))
+        check = cleaning.passes(c.rule, F.col(c.name))
         if check is not None:
-            others_ok = others_ok & F.coalesce(check, F.lit(False))
-    open_rows = annotated.filter(missing_return & others_ok).select(
-        F.col("_t_rental_id").alias("rental_id"),
-        F.col("_t_rental_date").alias("rental_date"),
-        F.col("_t_inventory_id").alias("inventory_id"),
-        F.col("_t_customer_id").alias("customer_id"),
-    )
-    returned = clean_from_annotated(annotated).select("rental_id")
-    return open_rows.join(returned, "rental_id", "left_anti").distinct()
+            is_open = is_open & F.coalesce(check, F.lit(False))
+    cols = ["rental_id", "rental_date", "inventory_id", "customer_id"]
+    flagged = typed.select([F.when(is_open, F.col(c)).alias(c) for c in cols] + [is_open.alias("_open")])
+    grouped = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    open_rows = grouped.filter(F.when(F.col("_n") > 0, F.col("_open"))).select(cols)
+    returned = cleaning.distinct_passing(raw, spec, ["rental_id"])
+    return open_rows.join(returned, "rental_id", "left_anti")
