@@ -479,3 +479,10 @@ def end_to_end_pipeline(spark: SparkSession, folder: str, out_root: str | None =
     return pipeline.workbook_pipeline(
         spark, read_table(spark, folder, "workbook_files"), _database(spark, folder), out_root
     )
+
+
+def store_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.store_utilisation(
+        read_distinct(spark, folder, "rental", "inventory_id", "rental_date"),
+        read_distinct(spark, folder, "inventory", "store_id", "inventory_id"),
+    )

@@ -430,3 +430,25 @@ def legacy_id_crosswalk(customer: DataFrame) -> DataFrame:
     return pairs.join(ids_per_code, "customer_id_old").select(
         "customer_id_old", "customer_id", (F.col("ids") >= 2).alias("shared")
     )
+
+
+def store_utilisation(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per store and UTC month with rentals: copies the store holds, copies
+    rented at least once that month, and the share rented.
+
+    Copies are distinct inventory ids per store (an id listed at two stores
+    counts at both); rented copies are distinct (copy, month) pairs, so the
+    busiest store is one row per copy and month before the join.
+    """
+    held = inventory.select("store_id", "inventory_id").distinct()
+    copies = held.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    rented = rental.select("inventory_id", utc_month(F.col("rental_date")).alias("month")).distinct()
+    per_month = (
+        rented.join(held, "inventory_id")
+        .groupBy("store_id", "month")
+        .agg(F.count(F.lit(1)).alias("rented_copies"))
+    )
+    return per_month.join(copies, "store_id").select(
+        "store_id", "month", "copies", "rented_copies",
+        (F.col("rented_copies") / F.col("copies")).alias("utilisation"),
+    )

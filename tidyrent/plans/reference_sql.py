@@ -534,6 +534,14 @@ CUSTOMER_IDENTITY_CLUSTERS = "WITH RECURSIVE " + _with("customer")[len("WITH "):
     "SELECT customer_id, min(label) AS cluster_id FROM reach GROUP BY customer_id"
 )
 
+STORE_UTILISATION = _with("rental", "inventory") + (
+    "SELECT h.store_id, r.month, c.copies, count(*) AS rented_copies, count(*) / c.copies AS utilisation "
+    "FROM (SELECT DISTINCT inventory_id, CAST(date_trunc('month', rental_date) AS DATE) AS month FROM rental) r "
+    "JOIN (SELECT DISTINCT store_id, inventory_id FROM inventory) h ON r.inventory_id = h.inventory_id "
+    "JOIN (SELECT store_id, count(DISTINCT inventory_id) AS copies FROM inventory GROUP BY store_id) c "
+    "ON h.store_id = c.store_id GROUP BY h.store_id, r.month, c.copies"
+)
+
 BY_QUERY = {
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
@@ -601,4 +609,5 @@ BY_QUERY = {
     "rental_stream_top_customers": RENTAL_STREAM_TOP_CUSTOMERS,
     "rental_stream_daily_counts": RENTAL_STREAM_DAILY_COUNTS,
     "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS,
+    "store_utilisation": STORE_UTILISATION,
 }
