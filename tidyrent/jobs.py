@@ -486,3 +486,7 @@ def store_utilisation(spark: SparkSession, folder: str) -> DataFrame:
         read_distinct(spark, folder, "rental", "inventory_id", "rental_date"),
         read_distinct(spark, folder, "inventory", "store_id", "inventory_id"),
     )
+
+
+def customer_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_churn(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))

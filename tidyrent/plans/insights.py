@@ -452,3 +452,24 @@ def store_utilisation(rental: DataFrame, inventory: DataFrame) -> DataFrame:
         "store_id", "month", "copies", "rented_copies",
         (F.col("rented_copies") / F.col("copies")).alias("utilisation"),
     )
+
+
+def customer_churn(rental: DataFrame, months: int = 6) -> DataFrame:
+    """Per renting customer: last rental, whole calendar months from it to the
+    newest rental in the data, and whether that reaches `months` (churned).
+
+    The newest rental date is one number, taken by a global aggregate and
+    applied as a literal, so no join or single-partition window is needed.
+    """
+    last = rental.groupBy("customer_id").agg(F.max("rental_date").alias("last_rental"))
+    newest = rental.agg(F.max(F.unix_micros("rental_date")).alias("m")).first()["m"]
+    if newest is None:
+        return last.select(
+            "customer_id", "last_rental", F.lit(None).cast("int").alias("months_inactive"),
+            F.lit(None).cast("boolean").alias("churned"),
+        )
+    newest_month = month_index(utc_month(F.timestamp_micros(F.lit(newest))))
+    inactive = (newest_month - month_index(utc_month(F.col("last_rental")))).cast("int")
+    return last.select(
+        "customer_id", "last_rental", inactive.alias("months_inactive"), (inactive >= months).alias("churned")
+    )

@@ -542,6 +542,13 @@ STORE_UTILISATION = _with("rental", "inventory") + (
     "ON h.store_id = c.store_id GROUP BY h.store_id, r.month, c.copies"
 )
 
+CUSTOMER_CHURN = _with("rental") + (
+    "SELECT customer_id, max(rental_date) AS last_rental, CAST(date_diff('month', "
+    "date_trunc('month', max(rental_date)), date_trunc('month', (SELECT max(rental_date) FROM rental))) AS INTEGER) "
+    "AS months_inactive, date_diff('month', date_trunc('month', max(rental_date)), "
+    "date_trunc('month', (SELECT max(rental_date) FROM rental))) >= 6 AS churned FROM rental GROUP BY customer_id"
+)
+
 BY_QUERY = {
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
@@ -610,4 +617,5 @@ BY_QUERY = {
     "rental_stream_daily_counts": RENTAL_STREAM_DAILY_COUNTS,
     "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS,
     "store_utilisation": STORE_UTILISATION,
+    "customer_churn": CUSTOMER_CHURN,
 }
