@@ -490,3 +490,10 @@ def store_utilisation(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_churn(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_churn(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
+
+
+def film_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.film_catalogue_gaps(
+        read_distinct(spark, folder, "inventory", "film_id", "store_id", "inventory_id"),
+        read_distinct(spark, folder, "film", "film_id"),
+    )

@@ -473,3 +473,11 @@ def customer_churn(rental: DataFrame, months: int = 6) -> DataFrame:
     return last.select(
         "customer_id", "last_rental", inactive.alias("months_inactive"), (inactive >= months).alias("churned")
     )
+
+
+def film_catalogue_gaps(inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Films stocked as copies but missing from the clean catalogue: per film
+    id and store, the distinct copies held."""
+    stock = inventory.select("film_id", "store_id", "inventory_id").distinct()
+    missing = stock.join(film.select("film_id").distinct(), "film_id", "left_anti")
+    return missing.groupBy("film_id", "store_id").agg(F.count(F.lit(1)).alias("copies"))

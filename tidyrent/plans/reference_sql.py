@@ -549,6 +549,11 @@ CUSTOMER_CHURN = _with("rental") + (
     "date_trunc('month', (SELECT max(rental_date) FROM rental))) >= 6 AS churned FROM rental GROUP BY customer_id"
 )
 
+FILM_CATALOGUE_GAPS = _with("inventory", "film") + (
+    "SELECT film_id, store_id, count(DISTINCT inventory_id) AS copies FROM inventory "
+    "WHERE film_id NOT IN (SELECT film_id FROM film) GROUP BY film_id, store_id"
+)
+
 BY_QUERY = {
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
@@ -618,4 +623,5 @@ BY_QUERY = {
     "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS,
     "store_utilisation": STORE_UTILISATION,
     "customer_churn": CUSTOMER_CHURN,
+    "film_catalogue_gaps": FILM_CATALOGUE_GAPS,
 }
