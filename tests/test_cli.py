@@ -6,7 +6,7 @@ from tidyrent.__main__ import available_jobs, main
 
 def test_lists_every_job(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()]
     assert "top_customers" in listed and "rental_etl_run" in listed
     assert set(listed) == set(available_jobs())
 

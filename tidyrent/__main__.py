@@ -35,7 +35,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     table = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(table)))
+        for name in sorted(table):
+            doc = (table[name].__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     if args.job not in table or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; use --list")

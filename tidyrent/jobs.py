@@ -30,45 +30,55 @@ log = logging.getLogger(__name__)
 
 
 def trim_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental sheet with every column name stripped of white space of any kind."""
     return cleaning.trim_headers(read_sheet(spark, folder, "rental"))
 
 
 def require_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Film sheet rows when all required columns are present, else an empty table."""
     df = cleaning.trim_headers(read_sheet(spark, folder, "film"))
     return cleaning.require_columns(df, specs.FILM.names)
 
 
 def trim_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer sheet with ordinary spaces removed from both ends of first_name."""
     return cleaning.trim_values(cleaning.trim_headers(read_sheet(spark, folder, "customer")), "first_name")
 
 
 def coerce_int(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental sheet rows whose inventory_id passes the lenient integer rule, typed."""
     return cleaning.coerce_int(cleaning.trim_headers(read_sheet(spark, folder, "rental")), "inventory_id")
 
 
 def coerce_double(spark: SparkSession, folder: str) -> DataFrame:
+    """Film sheet rows whose replacement_cost passes the double rule, typed."""
     return cleaning.coerce_double(cleaning.trim_headers(read_sheet(spark, folder, "film")), "replacement_cost")
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental sheet rows whose return_date is an exact UTC timestamp, typed."""
     return cleaning.parse_timestamp(cleaning.trim_headers(read_sheet(spark, folder, "rental")), "return_date")
 
 
 def keep_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Film sheet rows whose rental_rate is a number of at least zero."""
     df = cleaning.coerce_double(cleaning.trim_headers(read_sheet(spark, folder, "film")), "rental_rate")
     return cleaning.keep_non_negative(df, "rental_rate")
 
 
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory sheet with real null store ids replaced by '0'."""
     df = cleaning.trim_headers(read_sheet(spark, folder, "inventory"))
     return cleaning.fill_nulls(df, specs.INVENTORY.fill_nulls)
 
 
 def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental sheet with rows equal in every column kept once."""
     return cleaning.drop_duplicate_rows(cleaning.trim_headers(read_sheet(spark, folder, "rental")))
 
 
 def null_token_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer sheet with cells spelling NULL, in any case or padding, made null."""
     df = cleaning.trim_headers(read_sheet(spark, folder, "customer"))
     return df.select([rules.null_token_to_null(c).alias(c) for c in df.columns])
 
@@ -78,22 +88,27 @@ def null_token_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean store table."""
     return read_clean(spark, folder, "store")
 
 
 def clean_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean customer table."""
     return read_clean(spark, folder, "customer")
 
 
 def clean_film(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean film table."""
     return read_clean(spark, folder, "film")
 
 
 def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean inventory table."""
     return read_clean(spark, folder, "inventory")
 
 
 def clean_rental(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rental table (returned rentals only)."""
     return read_clean(spark, folder, "rental")
 
 
@@ -106,34 +121,42 @@ def clean_rental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_special_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most common special_features values of the clean films."""
     return insights.top_special_features(read_clean(spark, folder, "film"))
 
 
 def top_priced_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten clean films with the highest rental rate."""
     return insights.top_priced_films(read_clean(spark, folder, "film"))
 
 
 def avg_rate_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rental rate per release year."""
     return insights.avg_rate_by_year(read_clean(spark, folder, "film"))
 
 
 def avg_duration_by_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean allowed rental duration per special_features value."""
     return insights.avg_duration_by_feature(read_clean(spark, folder, "film"))
 
 
 def special_feature_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per individual special feature."""
     return insights.special_feature_counts(read_clean(spark, folder, "film"))
 
 
 def films_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per rating code, case and padding ignored."""
     return insights.films_by_rating(read_clean(spark, folder, "film"))
 
 
 def rate_year_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of rental rate on release year, and Pearson's r."""
     return insights.rate_year_regression(read_clean(spark, folder, "film"))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five customers with the most rentals of copies in stock."""
     return insights.top_customers(
         read_clean(spark, folder, "rental"),
         read_clean(spark, folder, "inventory"),
@@ -142,6 +165,7 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per store holding the rented copy."""
     return insights.rentals_by_store(
         read_clean(spark, folder, "rental"),
         read_clean(spark, folder, "inventory"),
@@ -150,38 +174,46 @@ def rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_films_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten films rented most often, through their copies."""
     return insights.top_films_by_rentals(read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory"))
 
 
 def top_films_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """For each store, the three films rented most there."""
     return insights.top_films_per_store(read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory"))
 
 
 def rentals_by_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per staff member."""
     return insights.rentals_by_staff(read_clean(spark, folder, "rental"))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct renting customers per UTC month."""
     return insights.monthly_active_customers(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per first-rental month, counted again in each later month they rent."""
     return insights.rental_cohorts(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def monthly_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per store of the copy and UTC month."""
     return insights.monthly_rentals_by_store(
         read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory")
     )
 
 
 def rental_hold_time_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals, mean and longest hold hours per store of the copy."""
     return insights.rental_hold_time_by_store(
         read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory")
     )
 
 
 def overdue_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals held longer than their film allows, with the days late."""
     return insights.overdue_rentals(
         read_distinct(spark, folder, "rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date"),
         read_distinct(spark, folder, "inventory", "inventory_id", "film_id"),
@@ -190,12 +222,14 @@ def overdue_rentals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals returned before they started."""
     return insights.rental_date_anomalies(
         read_distinct(spark, folder, "rental", "rental_id", "rental_date", "return_date")
     )
 
 
 def films_never_rented(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue films none of whose copies was rented."""
     return insights.films_never_rented(
         read_distinct(spark, folder, "film", "film_id"),
         read_distinct(spark, folder, "inventory", "inventory_id", "film_id"),
@@ -204,20 +238,24 @@ def films_never_rented(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_without_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers on file with no rental."""
     return insights.customers_without_rentals(
         read_distinct(spark, folder, "customer", "customer_id"), read_distinct(spark, folder, "rental", "customer_id")
     )
 
 
 def customer_rental_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: rentals, first and last rental, hours held."""
     return insights.customer_rental_summary(read_clean(spark, folder, "rental"))
 
 
 def customer_rental_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: gaps between consecutive rentals, mean and longest."""
     return insights.customer_rental_gaps(read_clean(spark, folder, "rental"))
 
 
 def cross_store_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per (home store, copy store) pair where the two differ."""
     return insights.cross_store_rentals(
         read_clean(spark, folder, "rental"),
         read_clean(spark, folder, "inventory"),
@@ -226,30 +264,36 @@ def cross_store_rentals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rentals_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals and renting customers per customer segment."""
     return insights.rentals_by_segment(read_clean(spark, folder, "rental"), read_clean(spark, folder, "customer"))
 
 
 def copies_per_film_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct copies of each film at each store."""
     return insights.copies_per_film_store(
         read_distinct(spark, folder, "inventory", "film_id", "store_id", "inventory_id")
     )
 
 
 def inventory_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies and summed replacement cost of each store's stock."""
     return insights.inventory_value_by_store(
         read_clean(spark, folder, "inventory"), read_clean(spark, folder, "film")
     )
 
 
 def customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per home store and how many are active."""
     return insights.customers_by_store(read_distinct(spark, folder, "customer", "store_id", "customer_id", "active"))
 
 
 def email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised emails shared by several customer ids."""
     return insights.email_duplicates(read_distinct(spark, folder, "customer", "email", "customer_id"))
 
 
 def legacy_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy customer codes with the current ids carrying them."""
     return insights.legacy_id_crosswalk(read_distinct(spark, folder, "customer", "customer_id_old", "customer_id"))
 
 
@@ -266,10 +310,12 @@ def _cleans(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, rejected, duplicate and clean rows per table."""
     return quality.row_count_audit(_raws(spark, folder))
 
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, blank and rule-failing cells per sheet column."""
     return quality.column_quality_profile(_raws(spark, folder))
 
 
@@ -289,24 +335,29 @@ def rejected_rows_quarantine(spark: SparkSession, folder: str, out_root: str | N
 
 
 def conflicting_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys holding two or more different clean rows, per table."""
     return quality.conflicting_keys(_cleans(spark, folder))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows whose reference matches no clean row, per reference."""
     return quality.orphan_references(_cleans(spark, folder))
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental keys a load would refuse, with the reason."""
     batch = read_clean(spark, folder, "rental")
     target = read_table(spark, folder, "loaded_rental")
     return quality.primary_key_violations(batch, target, "rental_id")
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean film values that break their declared database type."""
     return quality.conform_violations(read_clean(spark, folder, "film"), specs.FILM)
 
 
 def open_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals not yet returned, which the cleaning drops."""
     return quality.open_rentals(read_sheet(spark, folder, "rental"))
 
 
@@ -323,43 +374,52 @@ def _database(spark: SparkSession, folder: str) -> jdbc.Database:
 
 
 def create_declared_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create absent declared tables; report whether each existed and its rows."""
     return loading.create_declared_tables(spark, _database(spark, folder))
 
 
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the clean rental batch all or nothing; return the target afterwards."""
     return loading.append_rentals(spark, _database(spark, folder), read_clean(spark, folder, "rental"))
 
 
 def idempotent_rental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append only new, unique rentals; return the target afterwards."""
     return loading.append_new_rentals(spark, _database(spark, folder), read_clean(spark, folder, "rental"))
 
 
 def rental_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the rental batch, newer rows replacing; return the target afterwards."""
     return loading.upsert_rentals(spark, _database(spark, folder), read_clean(spark, folder, "rental"))
 
 
 def isolated_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the five clean tables independently, each all or nothing."""
     return loading.isolated_table_load(spark, _database(spark, folder), _cleans(spark, folder))
 
 
 def parquet_overwrite(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Replace the Parquet copy of the clean film table; return it read back."""
     out_path = out_path or f"{work_dir(spark, 'film')}/film"
     parquet.overwrite(read_clean(spark, folder, "film"), out_path, "film")
     return spark.read.parquet(out_path)
 
 
 def publish_clean_parquet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Replace the Parquet copy of each clean table; report the rows in each."""
     out_root = out_root or work_dir(spark, "clean")
     pipeline.publish_clean_tables(spark, _raws(spark, folder), out_root)
     return pipeline.publish_report(spark, out_root)
 
 
 def rental_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The whole batch run from the sheets: clean, publish, load, answer, report."""
     out_root = out_root or work_dir(spark, "etl")
     return pipeline.rental_etl_run(spark, _raws(spark, folder), _database(spark, folder), out_root)
 
 
 def rerun_after_stop(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The batch run twice on the same input; the state after the second run."""
     out_root = out_root or work_dir(spark, "etl")
     return pipeline.rerun_after_stop(spark, _raws(spark, folder), _database(spark, folder), out_root)
 
@@ -369,16 +429,19 @@ def rerun_after_stop(spark: SparkSession, folder: str, out_root: str | None = No
 
 
 def sheet_scan(spark: SparkSession, folder: str, sheet: str = "rental") -> DataFrame:
+    """The rental sheet of every workbook file as one text table."""
     decoded = workbooks.decode_files(read_table(spark, folder, "workbook_files"), (sheet,))
     return workbooks.sheet_table(decoded, sheet)
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook file and sheet name: present or not, and data rows."""
     files = read_table(spark, folder, "workbook_files")
     return workbooks.sheet_inventory(workbooks.decode_files(files, workbooks.SHEET_NAMES, with_cells=False))
 
 
 def workbook_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Decode, clean and publish the workbooks' five sheets; counts per table."""
     out_root = out_root or work_dir(spark, "workbook-etl")
     return pipeline.workbook_etl_run(spark, read_table(spark, folder, "workbook_files"), out_root)
 
@@ -395,12 +458,14 @@ def _rental_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_stream_clean(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Clean rental rows as a stream into Parquet, exactly once."""
     out_root = out_root or work_dir(spark, "rental-stream")
     rentals_stream.run_clean_sink(_rental_stream(spark, folder), f"{out_root}/rental", f"{out_root}/checkpoint")
     return spark.read.parquet(f"{out_root}/rental")
 
 
 def rental_stream_store_counts(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Rentals per store kept current as rental rows stream in."""
     out_root = out_root or work_dir(spark, "store-counts")
     return rentals_stream.run_store_counts(
         _rental_stream(spark, folder), read_clean(spark, folder, "inventory"),
@@ -409,6 +474,7 @@ def rental_stream_store_counts(spark: SparkSession, folder: str, out_root: str |
 
 
 def rental_stream_daily_counts(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Rentals per store and day kept current as rental rows stream in."""
     out_root = out_root or work_dir(spark, "daily-counts")
     return rentals_stream.run_daily_counts(
         _rental_stream(spark, folder), read_clean(spark, folder, "inventory"), out_root, f"{out_root}/checkpoint"
@@ -416,6 +482,7 @@ def rental_stream_daily_counts(spark: SparkSession, folder: str, out_root: str |
 
 
 def rental_stream_top_customers(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The top five customers kept current as rental rows stream in."""
     out_root = out_root or work_dir(spark, "top-customers")
     return rentals_stream.run_top_customers(
         _rental_stream(spark, folder), read_clean(spark, folder, "inventory"),
@@ -428,6 +495,7 @@ def rental_stream_top_customers(spark: SparkSession, folder: str, out_root: str
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct renting customers per store (HLL)."""
     return estimates.approx_distinct_customers_by_store(
         read_distinct(spark, folder, "rental", "inventory_id", "customer_id"),
         read_distinct(spark, folder, "inventory", "inventory_id", "store_id"),
@@ -435,27 +503,32 @@ def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> Data
 
 
 def approx_hold_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile hold hours per store (approximate)."""
     return estimates.approx_hold_time_quantiles(
         read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory")
     )
 
 
 def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with at least 1% of all rentals, with their share."""
     return estimates.approx_frequent_customers(read_clean(spark, folder, "rental"))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped into people through shared ids, emails or codes."""
     return identity.customer_identity_clusters(
         read_distinct(spark, folder, "customer", "customer_id", "email", "customer_id_old")
     )
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows that arrive after rows with later rental dates."""
     raw = spark.read.parquet(table_path(folder, specs.RENTAL.sheet))
     return arrival.late_arrivals(arrival.with_arrival_order(cleaning.trim_headers(raw)))
 
 
 def workbook_stream_ingest(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """New workbook files as a stream: decode, clean and append per table."""
     out_root = out_root or work_dir(spark, "workbook-stream")
     files = workbook_stream.file_stream(
         spark, rentals_stream.single_file_glob(table_path(folder, "workbook_files"))
@@ -482,6 +555,7 @@ def end_to_end_pipeline(spark: SparkSession, folder: str, out_root: str | None =
 
 
 def store_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month: copies held, copies rented and the share rented."""
     return insights.store_utilisation(
         read_distinct(spark, folder, "rental", "inventory_id", "rental_date"),
         read_distinct(spark, folder, "inventory", "store_id", "inventory_id"),
@@ -489,10 +563,12 @@ def store_utilisation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per renting customer: last rental, months inactive and a churn flag."""
     return insights.customer_churn(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
 
 
 def film_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Films stocked as copies but missing from the clean catalogue."""
     return insights.film_catalogue_gaps(
         read_distinct(spark, folder, "inventory", "film_id", "store_id", "inventory_id"),
         read_distinct(spark, folder, "film", "film_id"),
