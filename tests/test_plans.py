@@ -42,3 +42,33 @@ def test_workbook_decoding_runs_on_executors(spark):
     df = jobs.sheet_scan(spark, data_dir("sf0.001"))
     df.collect()
     assert "MapInArrow" in plan_of(df)
+
+
+QUESTIONS = [
+    "top_special_features", "top_priced_films", "avg_rate_by_year", "avg_duration_by_feature", "top_customers",
+    "rentals_by_store", "special_feature_counts", "films_by_rating", "rate_year_regression",
+    "top_films_by_rentals", "top_films_per_store", "rentals_by_staff", "monthly_active_customers",
+    "rental_cohorts", "monthly_rentals_by_store", "rental_hold_time_by_store", "overdue_rentals",
+    "rental_date_anomalies", "films_never_rented", "customers_without_rentals", "customer_rental_summary",
+    "customer_rental_gaps", "cross_store_rentals", "rentals_by_segment", "copies_per_film_store",
+    "inventory_value_by_store", "customers_by_store", "email_duplicates", "legacy_id_crosswalk",
+    "store_utilisation", "customer_churn", "film_catalogue_gaps", "row_count_audit", "column_quality_profile",
+    "conflicting_key_report", "orphan_references", "primary_key_check", "conform_to_schema", "open_rentals",
+    "approx_distinct_customers_by_store", "approx_hold_time_quantiles", "approx_frequent_customers",
+    "late_arrival_report",
+]
+
+
+@pytest.mark.parametrize("name", QUESTIONS)
+def test_no_pairwise_joins(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = plan_of(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_store_counts_aggregate_rentals_per_copy_before_joining(spark):
+    df = jobs.rentals_by_store(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = plan_of(df)
+    assert "HashAggregate(keys=[inventory_id" in plan
