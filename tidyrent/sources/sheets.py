@@ -40,12 +40,32 @@ def read_sheet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spread(df.select([F.col(c).cast("string").alias(c) for c in df.columns]))
 
 
+CLEAN_DIR_SETTING = "spark.tidyrent.clean.dir"
+
+
+def published_clean(spark: SparkSession, table: str) -> DataFrame | None:
+    """The published clean copy of a table, when the session names a folder
+    of them (`spark.tidyrent.clean.dir`, as a batch run writes it)."""
+    root = spark.conf.get(CLEAN_DIR_SETTING, None)
+    if not root:
+        return None
+    return spark.read.parquet(f"{root.rstrip('/')}/{table}")
+
+
 def read_clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The clean version of one table, straight from its raw sheet."""
+    """The clean version of one table: its published copy when the session
+    names one (typed Parquet, so scans prune columns and push filters),
+    otherwise cleaned from its raw sheet."""
+    published = published_clean(spark, table)
+    if published is not None:
+        return published
     return clean_table(read_sheet(spark, folder, table), specs.BY_NAME[table])
 
 
 def read_distinct(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """Distinct typed tuples of some columns of a sheet's rule-passing rows,
     for questions whose answer does not depend on repeated rows."""
+    published = published_clean(spark, table)
+    if published is not None:
+        return published.select(*columns).distinct()
     return distinct_passing(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns))
