@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyrent.functions.time import hours_between
+from tidyrent.session import checkpoint_root
 
 # HyperLogLog precision: 2^14 registers give about 0.8% relative standard
 # error, so a 5% bound is more than six standard errors away.
@@ -53,12 +54,13 @@ def approx_hold_time_quantiles(rental: DataFrame, inventory: DataFrame) -> DataF
 def approx_frequent_customers(rental: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Customers with at least `min_share` of all rentals, with their share.
 
-    Counts per customer come from one aggregation with partial aggregation
-    (so the walk-in counter is one partial row per task); the total is the
-    sum of those counts, a single number. Shares are exact, which is within
-    any stated error.
+    One pass over the rentals: counts per customer come from one aggregation
+    with partial aggregation (so the walk-in counter is one partial row per
+    task) and are checkpointed to the shared folder; the total is then summed
+    from that small table. Shares are exact, which is within any stated error.
     """
-    per_customer = rental.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(rental.sparkSession)
+    per_customer = rental.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = per_customer.agg(F.sum("n").alias("total")).first()["total"] or 0
     if total == 0:
         return per_customer.select("customer_id", F.lit(0.0).alias("share_estimate")).limit(0)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidyrent.functions import rules
 from tidyrent.functions.time import days_between, hours_between, month_index, utc_month
 from tidyrent.operators.topk import top_k, top_k_per_group
+from tidyrent.session import checkpoint_root
 
 
 def _per_copy(rental: DataFrame, *keys: str) -> DataFrame:
@@ -458,11 +459,14 @@ def customer_churn(rental: DataFrame, months: int = 6) -> DataFrame:
     """Per renting customer: last rental, whole calendar months from it to the
     newest rental in the data, and whether that reaches `months` (churned).
 
-    The newest rental date is one number, taken by a global aggregate and
-    applied as a literal, so no join or single-partition window is needed.
+    One pass over the rentals: the last rental per customer is checkpointed to
+    the shared folder, and the newest rental of all is taken from that small
+    table and applied as a literal, so no join or single-partition window is
+    needed.
     """
-    last = rental.groupBy("customer_id").agg(F.max("rental_date").alias("last_rental"))
-    newest = rental.agg(F.max(F.unix_micros("rental_date")).alias("m")).first()["m"]
+    checkpoint_root(rental.sparkSession)
+    last = rental.groupBy("customer_id").agg(F.max("rental_date").alias("last_rental")).checkpoint()
+    newest = last.agg(F.max(F.unix_micros("last_rental")).alias("m")).first()["m"]
     if newest is None:
         return last.select(
             "customer_id", "last_rental", F.lit(None).cast("int").alias("months_inactive"),
