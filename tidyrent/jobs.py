@@ -341,7 +341,11 @@ def conflicting_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows whose reference matches no clean row, per reference."""
-    return quality.orphan_references(_cleans(spark, folder))
+    # film and store are only referenced, so their distinct keys suffice
+    tables = {t: read_clean(spark, folder, t) for t in ("rental", "inventory", "customer")}
+    tables["film"] = read_distinct(spark, folder, "film", "film_id")
+    tables["store"] = read_distinct(spark, folder, "store", "store_id")
+    return quality.orphan_references(tables)
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
