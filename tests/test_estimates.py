@@ -100,3 +100,23 @@ def test_late_arrivals_match_running_maximum(spark):
         if r.d is not None and (latest is None or r.d > latest):
             latest = r.d
     assert got == expected
+
+
+def test_late_arrivals_across_blocks_and_files(spark, scratch_dir):
+    from tidyrent.functions import rules
+    from tidyrent.plans import arrival
+
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/rental_sheet.parquet")
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/export/part{i}")
+    files = spark.read.parquet(f"{scratch_dir}/export/part*")
+    got = {(r.file, r.position) for r in arrival.late_arrivals(arrival.with_arrival_order(files), block_rows=50).collect()}
+    rows = arrival.with_arrival_order(files).select(
+        "_file", "_pos", rules.timestamp_value("rental_date").alias("d")).collect()
+    latest, expected = None, set()
+    for r in sorted(rows, key=lambda r: (r["_file"], r["_pos"])):
+        if r.d is not None and latest is not None and r.d < latest:
+            expected.add((r["_file"], r["_pos"]))
+        if r.d is not None and (latest is None or r.d > latest):
+            latest = r.d
+    assert got == expected and len(expected) > 0

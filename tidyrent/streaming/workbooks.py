@@ -64,8 +64,9 @@ def run_ingest(files: DataFrame, out: str, checkpoint: str) -> None:
         try:
             markers = batch.filter(F.col("kind") == MARKERS).select("path", "sheet", "present")
             markers.write.mode("overwrite").parquet(f"{out}/{MARKERS}/batch_id={batch_id}")
-            for r in markers.filter(~F.col("present")).collect():
-                log.warning("workbook %r has no sheet %r", r["path"], r["sheet"])
+            missing = markers.filter(~F.col("present")).count()
+            if missing:
+                log.warning("batch %d: %d (file, sheet) pairs missing; listed in %s/%s", batch_id, missing, out, MARKERS)
             for spec in specs.TABLES:
                 part = batch.filter(F.col("kind") == spec.name).select(f"{spec.name}.*")
                 part.write.mode("overwrite").parquet(f"{out}/{spec.name}/batch_id={batch_id}")
