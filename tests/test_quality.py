@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidyrent import jobs, specs
-from tidyrent.plans import quality
 from tidyrent.sources.sheets import read_clean, read_sheet, read_table
 
 

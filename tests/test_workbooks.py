@@ -121,3 +121,25 @@ def test_pipeline_and_ingest_agree_with_workbook_run(spark, scratch_dir):
         got = report[r.sheet]
         assert (got.files_with_sheet, got.files_without_sheet, got.data_rows) == (r["with"], r["without"], r["rows"])
         assert run[r.sheet].files_without_sheet == r["without"]
+
+
+def test_binary_file_listing_round_trip(spark, scratch_dir):
+    import os
+
+    # workbooks made up for the test, written to disk and listed by Spark
+    os.makedirs(f"{scratch_dir}/drop/sub")
+    books = {
+        f"{scratch_dir}/drop/one.xlsx": make_workbook({
+            "rental": '<row r="1">' + inline("A1", "rental_id") + '</row><row r="2"><c r="A2"><v>5</v></c></row>'}),
+        f"{scratch_dir}/drop/sub/two .xlsx": make_workbook({
+            "rental": '<row r="1">' + inline("A1", " rental_id") + '</row><row r="2">' + inline("A2", "x") + "</row>"}),
+    }
+    for path, content in books.items():
+        with open(path, "wb") as fh:
+            fh.write(content)
+    with open(f"{scratch_dir}/drop/notes.txt", "w") as fh:
+        fh.write("not a workbook")
+    listing = workbooks.list_files(spark, f"{scratch_dir}/drop")
+    assert listing.count() == 2
+    table = workbooks.sheet_table(workbooks.decode_files(listing, ("rental",)), "rental", ["rental_id"])
+    assert sorted(r.rental_id for r in table.collect()) == ["5", "x"]

@@ -31,7 +31,6 @@ DOUBLE_SPECIAL = r"(?i)^[+-]?(nan|inf|infinity)$"
 # yyyy-MM-dd HH:mm:ss with in-range clock fields; the calendar date is checked
 # when the timestamp is built.
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # White space of any kind, Unicode included, as Python's str.strip() sees it.
 ANY_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"

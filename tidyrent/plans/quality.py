@@ -21,10 +21,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _ok_column(spec: specs.TableSpec, present: list[str]) -> Column:
-    return cleaning.validity(spec, present)
-
-
 # ---------------------------------------------------------------------------
 # Row counts
 
@@ -38,7 +34,7 @@ def table_audit(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """
     df = cleaning.prepare(raw, spec)
     typed = df.select(cleaning.typed_projection(df, spec))
-    ok = _ok_column(spec, df.columns)
+    ok = cleaning.validity(spec, df.columns)
     keyed = typed.select([F.when(ok, F.col(c)).alias(c) for c in typed.columns] + [ok.alias("_ok")])
     groups = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
