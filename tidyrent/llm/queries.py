@@ -9,11 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrent.llm import decontamination, mixing, quality_network, quality_rules, sharding, simhash
+from tidyrent.llm import (
+    decontamination,
+    mixing,
+    pseudo_likelihood,
+    quality_network,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    simhash,
+    surrogates,
+)
+from tidyrent.llm.tables import byte_count
 from tidyrent.sources.sheets import read_table
 
 SHARDS = 40
 LEAST_SCORE = 0.3
+# A session that publishes replaced texts names its own secret key.
+KEY_SETTING = "spark.tidyrent.surrogate.key"
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -64,3 +77,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages that occur elsewhere."""
+    cut = repeated_passages.remove_repeated_passages(_documents(spark, folder))
+    return cut.select(
+        "doc_id", byte_count(F.col("text")).alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its personal data replaced by surrogates."""
+    key = spark.conf.get(KEY_SETTING, "tidyrent").encode()
+    replaced = surrogates.replace_distinctly(_documents(spark, folder), key)
+    return replaced.select("doc_id", "text", "n_entities", F.transform("entities", lambda e: e.kind).alias("kinds"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's words can be guessed from their neighbours."""
+    return pseudo_likelihood.score_pseudo_likelihood(_documents(spark, folder)).drop("text")
