@@ -28,6 +28,8 @@ WIDTH = LENGTH - GRAM + 1
 PIECE = 1 << 20
 # A place packs an anchor's first window and its number of windows.
 PLACE_BITS = 8
+# Grams with more different surroundings than this are not ranked in one task.
+MOST_KINDS = 1000
 # Size of the filter that spares documents a shuffle, in 64-bit words.
 FILTER_WORDS = 1 << 19
 
@@ -117,30 +119,87 @@ def possibly_in(keys: DataFrame, column: Column) -> Column:
     return likely(column)
 
 
-def edge_windows(docs: DataFrame, open_: DataFrame) -> DataFrame:
-    """(gram, cover, copies, windows): hashes of all windows of the anchors in
-    open_ (gram, cover, copies, doc, place), read from one document each."""
-    wanted = store(open_.groupBy("doc").agg(F.collect_list(F.struct("gram", "cover", "copies", "place")).alias("own")), "passage-edges")
-    likely = docs.filter(possibly_in(wanted.select("doc"), F.col("doc"))).select("doc", "text")
-    texts = likely.join(wanted, "doc").select("text", "own")
-
-    def hashed(batches):
+def covered_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes that the windows of the wanted anchors cover, each read from
+    one document; wanted has gram, cover, copies, kinds, doc and place."""
+    own = store(wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "cover", "copies", "kinds", "place")).alias("own")),
+                "passage-edges")
+    likely = docs.filter(possibly_in(own.select("doc"), F.col("doc"))).select("doc", F.col("text").cast("binary").alias("text"))
+    start, count = F.shiftright("a.place", PLACE_BITS), F.col("a.place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return likely.dropDuplicates(["doc"]).join(own, "doc").select("text", F.explode("own").alias("a")).select(
+        "a.gram", "a.cover", "a.copies", "a.kinds",
+        F.substring("text", (start + 1).cast("int"), (count + LENGTH - 1).cast("int")).alias("bytes"))
+
+
+def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number and hash of every window of the column bytes."""
+    rows, numbers, hashes = [], [], []
+    for row, data, bounds in text_blocks(batch.column("bytes")):
+        own = string_hashes(running_sums(data), LENGTH)
+        at = np.arange(len(own))
+        owner = np.searchsorted(bounds, at, "right") - 1
+        inside = at + LENGTH <= bounds[owner + 1]
+        rows.append(row + owner[inside])
+        numbers.append((at - bounds[owner])[inside])
+        hashes.append(own[inside])
+    return np.concatenate(rows), np.concatenate(numbers), np.concatenate(hashes)
+
+
+def _whole_grams(batches):
+    """Batches sorted by gram, cut anew so that none splits a gram."""
+    held = []
+    for batch in batches:
+        gram = batch.column("gram").to_numpy()
+        if not len(gram):
+            continue
+        cut = int(np.searchsorted(gram, gram[-1]))
+        if held and (cut or held[-1].column("gram")[-1].as_py() != gram[0]):
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield batch.slice(0, cut)
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def rank_in_tasks(texts: DataFrame) -> DataFrame:
+    """(gram, cover, numbers) of repeated windows; a task ranks the windows of
+    one gram together."""
+
+    def rank(batches):
+        for batch in _whole_grams(batches):
+            row, number, window = _windows(batch)
+            copies = batch.column("copies").to_numpy()
+            _, same = np.unique(mix(window + batch.column("gram").to_numpy().view(np.uint64)[row]), return_inverse=True)
+            again = (np.bincount(same, weights=copies[row])[same] > 1) & (copies[row] == 1)
+            used, first = np.unique(row[again], return_index=True)
+            yield pa.record_batch({
+                "gram": batch.column("gram").take(pa.array(used)), "cover": batch.column("cover").take(pa.array(used)),
+                "numbers": pa.array(np.split(number[again].astype(np.int32), first[1:]) if len(used) else [], pa.list_(pa.int32()))})
+
+    return texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(rank, "gram long, cover long, numbers array<int>")
+
+
+def rank_by_window(texts: DataFrame) -> DataFrame:
+    """The same for grams in so many surroundings that no task should hold
+    them: one row per window, counted and joined by its hash."""
+
+    def single(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                data = np.frombuffer((batch.column(0)[i].as_py() or "").encode(), np.uint8)
-                out = []
-                for own in batch.column(1)[i].as_py():
-                    start, count = own["place"] >> PLACE_BITS, own["place"] & ((1 << PLACE_BITS) - 1)
-                    sums = running_sums(data[start : start + count - 1 + LENGTH])
-                    out.append((own["gram"], own["cover"], own["copies"], string_hashes(sums, LENGTH).view(np.int64)))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                    zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["gram", "cover", "copies", "windows"])
+            row, number, window = _windows(batch)
+            row = pa.array(row)
+            yield pa.record_batch({**{c: batch.column(c).take(row) for c in ("gram", "cover", "copies")},
+                                   "number": number.astype(np.int32), "window": window.view(np.int64)})
 
-    rows = texts.mapInArrow(hashed, "gram long, cover long, copies long, windows array<long>")
-    return store(rows.dropDuplicates(["gram", "cover"]), "passage-windows")
+    rows = texts.mapInArrow(single, "gram long, cover long, copies long, number int, window long")
+    twice = store(rows.groupBy("gram", "window").agg(F.sum("copies").alias("n")).filter("n > 1").select("gram", "window"),
+                  "passage-repeats")
+    return rows.filter("copies = 1").join(twice, ["gram", "window"], "left_semi").groupBy("gram", "cover").agg(
+        F.array_sort(F.collect_list("number")).alias("numbers"))
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, most_kinds: int = MOST_KINDS) -> DataFrame:
     """(doc, found): per document the anchors with repeated windows, as place
     and the numbers of these windows, or null for all of them."""
     ranked = rank_anchors(docs)
@@ -150,18 +209,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     covers = store(again.groupBy("gram", "cover").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "place")).alias("at")), "passage-covers")
     mixed = covers.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).filter(
-        "kinds > 1 and least = 1").select("gram")
-    open_ = covers.join(store(mixed, "passage-mixed"), "gram", "left_semi").select("gram", "cover", "copies", "at.*")
-    edges = edge_windows(docs, open_)
+        "kinds > 1 and least = 1").select("gram", "kinds")
+    texts = store(covered_texts(docs, covers.join(store(mixed, "passage-mixed"), "gram").select(
+        "gram", "cover", "copies", "kinds", "at.*")), "passage-covered")
 
-    single = edges.select("gram", "cover", "copies", F.posexplode("windows").alias("number", "window"))
-    twice = store(single.groupBy("gram", "window").agg(F.sum("copies").alias("n")).filter("n > 1").select("gram", "window"),
-                  "passage-repeats")
-    partly = single.filter("copies = 1").join(twice, ["gram", "window"], "left_semi").groupBy("gram", "cover").agg(
-        F.array_sort(F.collect_list("number")).alias("numbers"))
     wholly = covers.filter("copies > 1").select("gram", "cover", F.lit(None).cast("array<int>").alias("numbers"))
-    settled = store(partly.union(wholly), "passage-settled")
-    return again.join(settled, ["gram", "cover"]).groupBy("doc").agg(
+    settled = wholly.union(rank_in_tasks(texts.filter(F.col("kinds") <= most_kinds))).union(
+        rank_by_window(texts.filter(F.col("kinds") > most_kinds)))
+    return again.join(store(settled, "passage-settled"), ["gram", "cover"]).groupBy("doc").agg(
         F.collect_set(F.struct("place", "numbers")).alias("found"))
 
 
@@ -181,7 +236,7 @@ def _spans(size: int, found: list[dict]) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, most_kinds: int = MOST_KINDS) -> DataFrame:
     """Cut every byte inside a string of LENGTH bytes that also starts at
     another place of the corpus, the same document included.
 
@@ -194,7 +249,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     marked = add_results(docs, {"_doc": F.xxhash64("doc_id", "text")})
     long = marked.filter(byte_count(F.col("text")) >= LENGTH).select(F.col("_doc").alias("doc"), "text")
-    found = store(repeated_windows(long).select(F.col("doc").alias("_doc"), F.col("found").alias("_found")), "passage-found")
+    found = store(repeated_windows(long, most_kinds).select(F.col("doc").alias("_doc"), F.col("found").alias("_found")), "passage-found")
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
     def cut(texts: pa.Array, founds: pa.Array) -> pa.Array:

@@ -64,7 +64,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     Yields the first row's number, the bytes, and the rows' bounds in them.
     Nulls are empty texts.
     """
-    texts = texts.fill_null("").cast(pa.large_binary())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
