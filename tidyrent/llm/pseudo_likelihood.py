@@ -56,16 +56,16 @@ def entries(words: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarr
     hashes, places = known
     shared = ENTRIES - SHARED + (words % np.uint64(SHARED)).astype(np.int64)
     if not len(hashes):
-        return shared
+        return shared.astype(np.int16)
     at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
-    return np.where(hashes[at] == words, places[at], shared)
+    return np.where(hashes[at] == words, places[at], shared).astype(np.int16)
 
 
 def windows(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The entries around each word; EDGE beyond its text."""
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     place = np.arange(len(words))
-    around = np.full((len(OFFSETS), len(words)), EDGE, np.int64)
+    around = np.full((len(OFFSETS), len(words)), EDGE, np.int16)
     for k, offset in enumerate(OFFSETS):
         at = place + offset
         inside = (at >= first[row]) & (at < first[row + 1])
@@ -80,14 +80,14 @@ def start() -> list[np.ndarray]:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    x = np.clip(x, -60, 60)
+    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), np.float32))
 
 
 def guess(net: list[np.ndarray], around: np.ndarray, group: np.ndarray, member: np.ndarray):
     """Hidden values and log-probabilities of all groups and of the members of
     each word's group. The words must be in order of their groups."""
-    hidden = np.tanh(sum(net[0][k][around[k]] for k in range(len(OFFSETS))))
+    hidden = np.tanh(sum(net[0][k].take(around[k], axis=0) for k in range(len(OFFSETS))))
     groups = _log_softmax(hidden @ net[1] + net[2])
     bounds = np.searchsorted(group, np.arange(GROUPS + 1))
     members = np.empty((len(group), MEMBERS), np.float32)
@@ -116,7 +116,9 @@ def learn(net: list[np.ndarray], past: list[np.ndarray], around: np.ndarray, wor
     back *= 1 - hidden**2
     for k in range(len(OFFSETS)):
         by_entry = np.argsort(around[k], kind="stable")
-        used, firsts = np.unique(around[k][by_entry], return_index=True)
+        ordered = around[k][by_entry]
+        firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        used = ordered[firsts]
         slope = np.add.reduceat(back[by_entry], firsts, axis=0) / len(words)
         past[0][k][used] += slope**2
         net[0][k][used] -= RATE * slope / np.sqrt(past[0][k][used])
