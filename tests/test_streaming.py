@@ -69,7 +69,7 @@ def test_snapshots_give_the_same_current_values(spark, scratch_dir):
             if name.endswith(".parquet"):
                 os.link(f"{part}/{name}", f"{incoming}/{i}-{name}")
     inv = read_clean(spark, folder, "inventory")
-    raw = rentals.rental_stream(spark, incoming)
+    raw = rentals.rental_stream(spark, incoming, files_per_batch=1)
     counts = rentals.daily_counts(rentals.clean_stream(raw), inv)
     out = f"{scratch_dir}/daily"
     rentals.run_changelog(counts, out, f"{scratch_dir}/ckpt", ["store_id", "day"], snapshot_every=2)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidyrent import jobs
+from tidyrent import jobs
 from tidyrent.sources import workbooks
+from tidyrent.streaming.workbooks import file_stream, run_ingest
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -143,3 +145,43 @@ def test_binary_file_listing_round_trip(spark, scratch_dir):
     assert listing.count() == 2
     table = workbooks.sheet_table(workbooks.decode_files(listing, ("rental",)), "rental", ["rental_id"])
     assert sorted(r.rental_id for r in table.collect()) == ["5", "x"]
+
+
+def damaged_workbook() -> bytes:
+    """Made up for the test: one sheet is cut short, one part is lost, one
+    sheet is whole and holds an ISO date."""
+    head = '<row r="1">' + inline("A1", "rental_id") + "</row>"
+    whole = make_workbook({
+        "rental": head + '<row r="2"><c r="A2" t="d"><v>2023-05-04T10:11:12</v></c></row>', "store": head, "film": head})
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as src, zipfile.ZipFile(out, "w") as dst:
+        for name in src.namelist():
+            data = src.read(name)
+            if name.endswith("s2.xml"):
+                data = data[: len(data) // 2]
+            if not name.endswith("s3.xml"):
+                dst.writestr(name, data)
+    return out.getvalue()
+
+
+def test_damaged_sheets_are_absent_and_the_others_load(spark):
+    files = spark.createDataFrame([("a.xlsx", damaged_workbook())], "path string, content binary")
+    decoded = workbooks.decode_files(files, ("rental", "store", "film"))
+    assert workbooks.sheet_table(decoded, "rental", ["rental_id"]).collect() == [("2023-05-04 10:11:12",)]
+    present = {r.sheet: r.present for r in workbooks.sheet_inventory(decoded).collect()}
+    assert present == {"rental": True, "store": False, "film": False}
+
+
+def test_folder_of_workbooks(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.xlsx", "wb") as f:
+        f.write(damaged_workbook())
+    report = {r.sheet: r.data_rows for r in jobs.workbook_ingest(spark, scratch_dir).collect()}
+    assert report == {"rental": 1, "store": None, "film": None, "customer": None, "inventory": None}
+
+
+def test_path_listed_twice_is_read_once(spark, scratch_dir):
+    listing = spark.createDataFrame([("a.xlsx", damaged_workbook())], "path string, content binary")
+    for _ in range(2):
+        listing.write.mode("append").parquet(f"{scratch_dir}/in")
+        run_ingest(file_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/state")
+    assert spark.read.parquet(f"{scratch_dir}/out/files").count() == 5

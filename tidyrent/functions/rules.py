@@ -16,21 +16,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: in Java, $ would also match before a closing line break.
+
 # Characters a lenient integer cast ignores at both ends: U+0000..U+0020 and DEL.
 INT_PADDING = "".join(chr(i) for i in range(0x21)) + "\x7f"
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-INT_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)$"
+INT_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)\z"
 
 # Characters a double cast ignores at both ends: U+0000..U+0020.
 DOUBLE_PADDING = "".join(chr(i) for i in range(0x21))
 # Decimal number with optional sign, fraction, exponent and a d/f type suffix.
-DOUBLE_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
+DOUBLE_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
 # Special values, any letter case, optional sign.
-DOUBLE_SPECIAL = r"(?i)^[+-]?(nan|inf|infinity)$"
+DOUBLE_SPECIAL = r"(?i)^[+-]?(nan|inf|infinity)\z"
 
 # yyyy-MM-dd HH:mm:ss with in-range clock fields; the calendar date is checked
 # when the timestamp is built.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # White space of any kind, Unicode included, as Python's str.strip() sees it.
 ANY_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"

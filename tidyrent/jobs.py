@@ -434,20 +434,20 @@ def rerun_after_stop(spark: SparkSession, folder: str, out_root: str | None = No
 
 def sheet_scan(spark: SparkSession, folder: str, sheet: str = "rental") -> DataFrame:
     """The rental sheet of every workbook file as one text table."""
-    decoded = workbooks.decode_files(read_table(spark, folder, "workbook_files"), (sheet,))
+    decoded = workbooks.decode_files(workbooks.read_files(spark, folder), (sheet,))
     return workbooks.sheet_table(decoded, sheet)
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook file and sheet name: present or not, and data rows."""
-    files = read_table(spark, folder, "workbook_files")
+    files = workbooks.read_files(spark, folder)
     return workbooks.sheet_inventory(workbooks.decode_files(files, workbooks.SHEET_NAMES, with_cells=False))
 
 
 def workbook_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Decode, clean and publish the workbooks' five sheets; counts per table."""
     out_root = out_root or work_dir(spark, "workbook-etl")
-    return pipeline.workbook_etl_run(spark, read_table(spark, folder, "workbook_files"), out_root)
+    return pipeline.workbook_etl_run(spark, workbooks.read_files(spark, folder), out_root)
 
 
 # ---------------------------------------------------------------------------
@@ -544,7 +544,7 @@ def workbook_stream_ingest(spark: SparkSession, folder: str, out_root: str | Non
 def multi_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the five named sheets of every workbook; report, per sheet, the
     files that have it, the files that lack it and the data rows read."""
-    decoded = workbooks.decode_files(read_table(spark, folder, "workbook_files"))
+    decoded = workbooks.decode_files(workbooks.read_files(spark, folder))
     _, report = workbooks.ingest_sheets(decoded)
     return report
 
@@ -554,7 +554,7 @@ def end_to_end_pipeline(spark: SparkSession, folder: str, out_root: str | None =
     run the whole batch (clean, publish Parquet, load the database, answer)."""
     out_root = out_root or work_dir(spark, "pipeline")
     return pipeline.workbook_pipeline(
-        spark, read_table(spark, folder, "workbook_files"), _database(spark, folder), out_root
+        spark, workbooks.read_files(spark, folder), _database(spark, folder), out_root
     )
 
 

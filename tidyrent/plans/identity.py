@@ -1,34 +1,24 @@
 """Customer records that belong to one person, as connected components.
 
 Records link when they share a customer id, a normalised email or a legacy
-code. Records with the same id collapse into one node, so the graph is
-bipartite: customer ids on one side, emails and codes on the other. Labels
-(smallest customer id reachable) propagate with two aggregations per round:
-every email/code takes the minimum label of its ids, every id the minimum of
-its emails/codes. Rounds repeat until no label changes; the number of rounds
-grows with the longest chain of links, not with the data. Each round's labels
-are checkpointed to the shared checkpoint folder, which cuts the lineage so
-the plan does not grow with the rounds and a lost executor recomputes at most
-one round.
+code. Each email or code links its customers to its smallest customer id, and
+the clusters are the connected components of these links.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyrent.functions import rules
-from tidyrent.session import checkpoint_root
-
-log = logging.getLogger(__name__)
+from tidyrent.plans.components import connected_components
 
 
 def identity_links(customer: DataFrame) -> DataFrame:
-    """(customer_id, attr): one row per distinct link to an email or code."""
+    """(customer_id, attr): one row per distinct link to an email or code.
+    Empty ones and the word null identify nobody."""
     email = F.lower(rules.unicode_strip("email"))
-    emails = customer.filter(email.isNotNull()).select(
+    emails = customer.filter(rules.is_code(email)).select(
         "customer_id", F.concat(F.lit("e:"), email).alias("attr")
     )
     codes = customer.filter(rules.is_code("customer_id_old")).select(
@@ -37,24 +27,11 @@ def identity_links(customer: DataFrame) -> DataFrame:
     return emails.unionByName(codes).distinct()
 
 
-def customer_identity_clusters(customer: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(customer: DataFrame) -> DataFrame:
     """(customer_id, cluster_id): cluster_id is the smallest id in the cluster."""
-    spark = customer.sparkSession
-    checkpoint_root(spark)
-    links = identity_links(customer).checkpoint()
-    labels = customer.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        attr_label = links.join(labels, "customer_id").groupBy("attr").agg(F.min("label").alias("label"))
-        offered = links.join(attr_label, "attr").groupBy("customer_id").agg(F.min("label").alias("offer"))
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        changed = updated.filter("changed").count()
-        labels = updated.drop("changed")
-        log.info("identity round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return labels.select("customer_id", F.col("label").alias("cluster_id"))
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    links = identity_links(customer)
+    smallest = links.groupBy("attr").agg(F.min("customer_id").alias("first"))
+    clusters = connected_components(links.join(smallest, "attr").select("customer_id", "first"))
+    ids = customer.select("customer_id").distinct()
+    return ids.join(clusters, ids.customer_id == clusters.node, "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))

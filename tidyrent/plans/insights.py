@@ -124,15 +124,15 @@ def top_customers(rental: DataFrame, inventory: DataFrame, customer: DataFrame,
 
     Counts the rows of rental ⋈ inventory ⋈ customer grouped by
     (customer_id, first_name, last_name) without materialising the join:
-    copies per inventory_id weigh each rental, rentals are summed per
-    customer, and only the per-customer totals meet the customer rows.
+    rentals are counted per copy and customer, copies per inventory_id weigh
+    the counts, they are summed per customer, and only the per-customer totals meet the customer rows.
     """
     copies = inventory.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("m"))
+    rented = rental.groupBy("inventory_id", "customer_id").agg(F.count(F.lit(1)).alias("r"))
     per_customer = (
-        rental.select("inventory_id", "customer_id")
-        .join(copies, "inventory_id")
+        rented.join(copies, "inventory_id")
         .groupBy("customer_id")
-        .agg(F.sum("m").alias("n"))
+        .agg(F.sum(F.col("m") * F.col("r")).alias("n"))
     )
     totals = (
         customer.select("customer_id", "first_name", "last_name")

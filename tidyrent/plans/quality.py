@@ -214,7 +214,7 @@ def type_violation(name: str, declared: str, dtype: str) -> Column | None:
         rounded = F.round(c.cast("double"), scale)
         return ~(F.abs(rounded) < F.lit(limit))
     if declared.upper() == "INTEGER" and dtype == "string":
-        fits = c.rlike(r"^ *[+-]?[0-9]+ *$") & F.trim(c).try_cast("int").isNotNull()
+        fits = c.rlike(r"^ *[+-]?[0-9]+ *\z") & F.trim(c).try_cast("int").isNotNull()
         return ~fits
     return None
 

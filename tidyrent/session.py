@@ -30,11 +30,16 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "tidyrent", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "tidyrent", shuffle_partitions: int | None = None,
                   **extra: str) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings above. The master and the number of shuffle
+    partitions are those of spark-submit or Spark's own unless given."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra)
     for k, v in conf.items():
         builder = builder.config(k, v)

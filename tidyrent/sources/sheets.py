@@ -20,24 +20,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the session has cores.
-
-    A Parquet file splits by row group, so a small export written as one row
-    group is read by one task; the cleaning rules are CPU-bound, so such a
-    scan is redistributed round-robin first. Large inputs already have many
-    splits and are left as they are.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_sheet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The raw sheet of one of the five tables, every column cast to text."""
     df = read_table(spark, folder, specs.BY_NAME[table].sheet)
-    return spread(df.select([F.col(c).cast("string").alias(c) for c in df.columns]))
+    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
 CLEAN_DIR_SETTING = "spark.tidyrent.clean.dir"

@@ -34,8 +34,6 @@ from tidyrent.operators.topk import top_k
 
 log = logging.getLogger(__name__)
 
-RAW_SCHEMA = ", ".join(f"{c} string" for c in specs.RENTAL.names)
-
 
 def single_file_glob(path: str) -> str:
     """A glob matching exactly one file: the file stream source takes folders
@@ -44,13 +42,19 @@ def single_file_glob(path: str) -> str:
     return f"{head}/[{tail[0]}]{tail[1:]}"
 
 
-def rental_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw rental rows from the Parquet files appearing under `source`."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def parquet_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files appearing under `source`, with the columns of those
+    already there. A batch takes all new files unless a number is given."""
+    stream = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(source)
+
+
+def rental_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw rental rows as text, under the headers that the files have."""
+    raw = parquet_stream(spark, source, files_per_batch)
+    return raw.select([F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns])
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:

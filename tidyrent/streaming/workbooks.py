@@ -1,8 +1,7 @@
 """Workbook files as a stream: decode new files once, clean, append per table.
 
-New files are picked up by the file stream source, whose log in the
-checkpoint records every file already processed, so each path is handled once
-also across restarts. Each file is decoded on the executors; the five sheets
+New listings are picked up by the file stream source, and the paths seen are
+kept as state, so each path is handled once also across restarts. Each file is decoded on the executors; the five sheets
 are cleaned by their recipes into one stream of rows tagged with their table
 (one struct column per table), and a stateful `dropDuplicates` keeps every
 equal clean row once across all files. Each micro-batch writes its rows per
@@ -20,11 +19,10 @@ from pyspark.sql import functions as F
 from tidyrent import specs
 from tidyrent.operators.cleaning import apply_rules
 from tidyrent.sources import workbooks
-from tidyrent.streaming.rentals import _exists, _run
+from tidyrent.streaming.rentals import _exists, _run, parquet_stream
 
 log = logging.getLogger(__name__)
 
-FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 MARKERS = "files"
 
 
@@ -56,8 +54,9 @@ def tagged_clean_rows(decoded: DataFrame) -> DataFrame:
 
 
 def run_ingest(files: DataFrame, out: str, checkpoint: str) -> None:
-    """Process every new file of the stream until none is left."""
-    rows = tagged_clean_rows(workbooks.decode_files(files)).dropDuplicates()
+    """Process every new file of the stream until none is left. A path that is
+    listed again, also after a restart, is not decoded again."""
+    rows = tagged_clean_rows(workbooks.decode_files(files.dropDuplicates(["path"]))).dropDuplicates()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -103,5 +102,6 @@ def ingest_report(spark: SparkSession, out: str) -> DataFrame:
     return out_df
 
 
-def file_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def file_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Workbook listings appearing under `source`."""
+    return parquet_stream(spark, source, files_per_batch)
