@@ -161,8 +161,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
         return pa.array(list(pool(texts, vectors.value)), pa.list_(pa.float32()))
 
     rows = docs.select("doc_id", pooled(F.col("text")).alias("vector")).join(
-        sample_labels(labels, label, limit), "doc_id").orderBy("doc_id").select("vector", "label").toPandas()
-    x = np.stack(rows["vector"]) if len(rows) else np.zeros((0, DIMENSIONS))
+        sample_labels(labels, label, limit), "doc_id").orderBy("doc_id").select("vector", "label").toArrow()
+    x = np.array([v.values.to_numpy() for v in rows["vector"]]).reshape(-1, DIMENSIONS)
     net = context.broadcast(train(x, rows["label"].to_numpy()))
 
     @F.arrow_udf("double")

@@ -134,7 +134,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
     chosen = F.broadcast(sample_labels(labels, label, limit))
     learned = docs.select("doc_id", "text").join(chosen, "doc_id").select(
         "doc_id", hashed(F.col("text")).alias("f"), "label").orderBy("doc_id").select("f.*", "label")
-    rows = list(learned.toPandas().itertuples(index=False, name=None))
+    table = learned.toArrow()
+    places, amounts = ([x.values.to_numpy() for x in table[c]] for c in ("places", "amounts"))
+    rows = list(zip(places, amounts, table["label"].to_pylist()))
     model = context.broadcast(train(rows))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
