@@ -73,9 +73,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document, shard sizes being near equal."""
-    placed = sharding.shard_corpus(_documents(spark, folder), SHARDS)
+    # The checksum is taken first, so that no text is shuffled.
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    placed = sharding.shard_corpus(_documents(spark, folder).withColumn("text_crc32", checksum), SHARDS)
     return placed.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        "doc_id", "size", "text_crc32",
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
