@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidyrent import specs
 from tidyrent.functions import rules
 from tidyrent.operators import cleaning
-from tidyrent.plans import arrival, estimates, identity, insights, loading, pipeline, quality
+from tidyrent.plans import arrival, estimates, identity, insights, loading, operations, pipeline, quality
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
@@ -188,6 +188,27 @@ def rentals_by_staff(spark: SparkSession, folder: str) -> DataFrame:
     return insights.rentals_by_staff(read_clean(spark, folder, "rental"))
 
 
+def staff_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals and mean hours held per staff member and month."""
+    return operations.staff_workload(read_clean(spark, folder, "rental"))
+
+
+def segment_film_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Special features ranked by rentals within each customer segment."""
+    return operations.segment_film_preferences(
+        *[read_clean(spark, folder, t) for t in ("rental", "inventory", "film", "customer")])
+
+
+def film_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """Earnings of each film against the cost of its copies."""
+    return operations.film_payback(*[read_clean(spark, folder, t) for t in ("film", "inventory", "rental")])
+
+
+def double_booked_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals that start while the same copy is still out."""
+    return operations.double_booked_copies(read_clean(spark, folder, "rental"))
+
+
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct renting customers per UTC month."""
     return insights.monthly_active_customers(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))

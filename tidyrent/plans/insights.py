@@ -14,7 +14,7 @@ after measuring the side at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyrent.functions import rules
@@ -70,13 +70,16 @@ def avg_duration_by_feature(film: DataFrame) -> DataFrame:
     )
 
 
+def features_of(features: str) -> Column:
+    """The different features of a comma-separated list."""
+    pieces = F.transform(F.split(features, ","), lambda p: F.trim(p))
+    return F.array_distinct(F.filter(pieces, lambda p: p != ""))
+
+
 def special_feature_counts(film: DataFrame) -> DataFrame:
     """Films per individual feature of the comma-separated lists."""
-    pieces = F.array_distinct(
-        F.filter(F.transform(F.split("special_features", ","), lambda p: F.trim(p)), lambda p: p != "")
-    )
     return (
-        film.select(F.explode(pieces).alias("feature"))
+        film.select(F.explode(features_of("special_features")).alias("feature"))
         .groupBy("feature")
         .agg(F.count(F.lit(1)).alias("films"))
     )
