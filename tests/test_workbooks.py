@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidyrent import jobs
-from tidyrent import jobs
 from tidyrent.sources import workbooks
 from tidyrent.streaming.workbooks import file_stream, run_ingest
 
@@ -185,3 +184,26 @@ def test_path_listed_twice_is_read_once(spark, scratch_dir):
         listing.write.mode("append").parquet(f"{scratch_dir}/in")
         run_ingest(file_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/state")
     assert spark.read.parquet(f"{scratch_dir}/out/files").count() == 5
+
+
+def test_folder_import_reads_missing_words_and_reports_problems(spark, scratch_dir):
+    heads = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
+
+    def row(n, cells):
+        return f'<row r="{n}">' + "".join(c if c.startswith("<c") else inline(f"{chr(65 + i)}{n}", c) for i, c in enumerate(cells)) + "</row>"
+
+    day = "2022-03-01 00:00:00"
+    rental = row(1, heads) + row(2, ["1", day, "5", "7", day, "N/A", day]) + row(3, ["2", day, "6", "7", day, " NA", day]) + row(
+        4, ["3", day, "5", "7", '<c r="E4" t="e"><v>#REF!</v></c>', "1", day]) + row(
+        5, ["4", '<c r="B5" t="str"><f>A1</f><v>2022-03-01 00:00:00</v></c>', "5", "7", day, "1", day])
+    inventory = row(1, ["inventory_id", "film_id", "store_id", "last_update"]) + row(2, ["5", "50", "NA", day])
+    with open(f"{scratch_dir}/whole.xlsx", "wb") as f:
+        f.write(make_workbook({"rental": rental, "inventory": inventory}))
+    with open(f"{scratch_dir}/~$whole.xlsx", "wb") as f:
+        f.write(b"made up: a lock file")
+    got = jobs.workbook_folder_import(spark, scratch_dir, f"{scratch_dir}/out").select("rental_id", "staff_id", "film_id", "store_id")
+    assert {tuple(r) for r in got.collect()} == {(1, None, 50, 0), (2, " NA", None, None), (4, "1", 50, 0)}
+    problems = {(r.path.rsplit("/", 1)[1], r.sheet) for r in spark.read.parquet(f"{scratch_dir}/out/unreadable").collect()}
+    assert problems == {("~$whole.xlsx", "rental"), ("~$whole.xlsx", "inventory")}
+    as_text = workbooks.decode_files(workbooks.list_files(spark, scratch_dir), ("rental",))
+    assert ("N/A",) in workbooks.sheet_table(as_text, "rental", ["staff_id"]).collect()

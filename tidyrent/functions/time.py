@@ -21,6 +21,14 @@ def utc_month(ts: Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def utc_wall_time(ts: Column) -> Column:
+    """The clock time of an instant in UTC, as a timestamp without zone."""
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    none = F.lit(0)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(none, none, none, seconds)
+
+
 def hours_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidyrent import specs
 from tidyrent.functions import rules
 from tidyrent.operators import cleaning
-from tidyrent.plans import arrival, estimates, identity, insights, loading, operations, pipeline, quality
+from tidyrent.plans import arrival, estimates, facts, identity, insights, loading, operations, pipeline, quality
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
@@ -598,3 +598,31 @@ def film_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
         read_distinct(spark, folder, "inventory", "film_id", "store_id", "inventory_id"),
         read_distinct(spark, folder, "film", "film_id"),
     )
+
+
+def customer_date_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers dropped only because their creation date is written differently."""
+    return cleaning.recover_dates(read_sheet(spark, folder, "customer"), specs.CUSTOMER, "create_date")
+
+
+def rental_fact_table(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Returned rentals with copy, film and customer details, stored by month."""
+    tables = [read_clean(spark, folder, t) for t in ("rental", "inventory", "film", "customer")]
+    return facts.write_rental_facts(*tables, out_root or work_dir(spark, "rental-facts"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals that differ between the clean export and the loaded table."""
+    return loading.reconcile_rentals(read_clean(spark, folder, "rental"), read_table(spark, folder, "loaded_rental"))
+
+
+def fitting_rows_load(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Load the clean rows that fit the database; report those set aside."""
+    out_root = out_root or work_dir(spark, "fitting-rows")
+    return loading.load_fitting_rows(spark, _database(spark, folder), _cleans(spark, folder), out_root)
+
+
+def workbook_folder_import(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Returned rentals of a folder of .xlsx files, with film and store."""
+    out_root = out_root or work_dir(spark, "workbook-import")
+    return pipeline.import_workbook_rentals(spark, workbooks.list_files(spark, folder), out_root)

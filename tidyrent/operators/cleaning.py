@@ -9,6 +9,8 @@ logic as expressions for jobs that must count or keep the rejects.
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,6 +225,28 @@ def clean_table(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return kept.select(out)
 
 
+def recover_dates(df: DataFrame, spec: specs.TableSpec, column: str,
+                  patterns: Sequence[str] = ("yyyy-MM-dd", "dd/MM/yyyy")) -> DataFrame:
+    """Clean rows that the recipe drops only because a timestamp column holds a
+    day written in another pattern.
+
+    A pattern consists of yyyy, MM, dd and separators; the value must match it
+    exactly once ordinary spaces are removed, and means the start of that day
+    in UTC. Adds date_pattern, the pattern that matched. The day is rewritten
+    the way the recipe expects it, so all its other rules apply unchanged.
+    """
+    df = prepare(df, spec)
+    given = F.trim(column)
+    day, matched = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for pattern in reversed(patterns):
+        fits = given.rlike("^" + re.sub("[yMd]", "[0-9]", re.escape(pattern)) + r"\z")
+        year, month, date = (F.substring(given, pattern.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
+        written = F.concat(F.concat_ws("-", year, month, date), F.lit(" 00:00:00"))
+        day, matched = F.when(fits, written).otherwise(day), F.when(fits, F.lit(pattern)).otherwise(matched)
+    rewritten = df.select(*[day.alias(c) if c == column else F.col(c) for c in df.columns], matched.alias("date_pattern"))
+    return clean_table(rewritten, spec)
+
+
 def distinct_passing(df: DataFrame, spec: specs.TableSpec, columns: list[str]) -> DataFrame:
     """Distinct typed tuples of `columns` among the rows that pass every rule.
 
