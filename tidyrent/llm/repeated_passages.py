@@ -7,12 +7,16 @@ is represented by the run of `GRAM` bytes inside it with the smallest hash, its
 anchor, so equal windows have equal anchors at equal places. Spark sorts the
 anchors' ranks; unique ones go, which settles most windows. The others are
 ranked again by a longer string: all windows of one anchor together. Where even
-that repeats, all these windows do. What remains are the windows at the edges
-of repeated passages, ranked one by one at full length.
+that repeats, all these windows do. What remains are the anchors at the edges
+of repeated passages. Their windows are ranked in runs, by the string that a
+run's windows share: a run goes once that is unique or all its windows repeat,
+and is cut into shorter runs, which share longer strings, otherwise.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,10 +30,11 @@ LENGTH, GRAM = 200, 48
 WIDTH = LENGTH - GRAM + 1
 # Windows handled at once.
 PIECE = 1 << 20
-# A place packs an anchor's first window and its number of windows.
-PLACE_BITS = 8
-# Grams with more different surroundings than this are not ranked in one task.
-MOST_KINDS = 1000
+# A place packs an anchor's first window, the bytes from there to the anchor,
+# and its number of windows; the last two take a byte each.
+BYTE = 8
+# Lengths of the runs in which the windows at the edges are ranked.
+RUNS = (64, 16, 4, 1)
 # Size of the filter that spares documents a shuffle, in 64-bit words.
 FILTER_WORDS = 1 << 19
 
@@ -53,9 +58,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def anchors(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchors of the windows of a block of texts.
 
-    Returns the anchor's hash, the hash of all that its windows cover, its row,
-    and its first window and number of windows. Of equal smallest hashes in a
-    window the first counts.
+    Returns the anchor's hash, the hash of all that its windows cover, its row
+    and its place. Of equal smallest hashes in a window the first counts.
     """
     found = []
     for low in range(0, max(1, len(data) - LENGTH + 1), PIECE):
@@ -77,10 +81,11 @@ def anchors(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(first, len(window)))
         start, own = window[first], owner[first]
         whole = hash_slices(piece, start, start + count - 1 + LENGTH)
-        shape = ((own - start) << PLACE_BITS | count).astype(np.uint64)
-        found.append((grams[own], mix(whole + shape * np.uint64(0x9E3779B97F4A7C15)), row[first], start + low - rows[row[first]], count))
+        shape = (own - start) << BYTE | count
+        found.append((grams[own], mix(whole + shape.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), row[first],
+                      (start + low - rows[row[first]]) << 2 * BYTE | shape))
     if not found:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -91,10 +96,10 @@ def rank_anchors(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, rows in text_blocks(batch.column(1)):
-                gram, cover, own, start, count = anchors(data, rows)
+                gram, cover, own, place = anchors(data, rows)
                 yield pa.record_batch({
                     "gram": gram.view(np.int64), "cover": cover.view(np.int64),
-                    "doc": ids[row + own], "place": start << PLACE_BITS | count})
+                    "doc": ids[row + own], "place": place})
 
     return docs.select("doc", "text").mapInArrow(find, "gram long, cover long, doc long, place long")
 
@@ -119,89 +124,63 @@ def possibly_in(keys: DataFrame, column: Column) -> Column:
     return likely(column)
 
 
+def _unpacked(place: Column) -> tuple[Column, Column, Column]:
+    """First window, bytes from there to the anchor, and number of windows."""
+    low_byte = F.lit((1 << BYTE) - 1)
+    return F.shiftright(place, 2 * BYTE), F.shiftright(place, BYTE).bitwiseAND(low_byte), place.bitwiseAND(low_byte)
+
+
 def covered_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes that the windows of the wanted anchors cover, each read from
-    one document; wanted has gram, cover, copies, kinds, doc and place."""
-    own = store(wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "cover", "copies", "kinds", "place")).alias("own")),
+    one document; wanted has gram, cover, copies, doc and place.
+
+    A window is named by how far before the anchor it starts; low and high are
+    the least and greatest such distance.
+    """
+    own = store(wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "cover", "copies", "place")).alias("own")),
                 "passage-edges")
     likely = docs.filter(possibly_in(own.select("doc"), F.col("doc"))).select("doc", F.col("text").cast("binary").alias("text"))
-    start, count = F.shiftright("a.place", PLACE_BITS), F.col("a.place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    start, high, count = _unpacked(F.col("a.place"))
     return likely.dropDuplicates(["doc"]).join(own, "doc").select("text", F.explode("own").alias("a")).select(
-        "a.gram", "a.cover", "a.copies", "a.kinds",
+        "a.gram", "a.cover", "a.copies", (high - count + 1).alias("low"), high.alias("high"),
         F.substring("text", (start + 1).cast("int"), (count + LENGTH - 1).cast("int")).alias("bytes"))
 
 
-def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number and hash of every window of the column bytes."""
-    rows, numbers, hashes = [], [], []
-    for row, data, bounds in text_blocks(batch.column("bytes")):
-        own = string_hashes(running_sums(data), LENGTH)
-        at = np.arange(len(own))
-        owner = np.searchsorted(bounds, at, "right") - 1
-        inside = at + LENGTH <= bounds[owner + 1]
-        rows.append(row + owner[inside])
-        numbers.append((at - bounds[owner])[inside])
-        hashes.append(own[inside])
-    return np.concatenate(rows), np.concatenate(numbers), np.concatenate(hashes)
-
-
-def _whole_grams(batches):
-    """Batches sorted by gram, cut anew so that none splits a gram."""
-    held = []
-    for batch in batches:
-        gram = batch.column("gram").to_numpy()
-        if not len(gram):
-            continue
-        cut = int(np.searchsorted(gram, gram[-1]))
-        if held and (cut or held[-1].column("gram")[-1].as_py() != gram[0]):
-            yield pa.concat_batches([*held, batch.slice(0, cut)])
-            held = []
-        elif cut:
-            yield batch.slice(0, cut)
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def rank_in_tasks(texts: DataFrame) -> DataFrame:
-    """(gram, cover, numbers) of repeated windows; a task ranks the windows of
-    one gram together."""
-
-    def rank(batches):
-        for batch in _whole_grams(batches):
-            row, number, window = _windows(batch)
-            copies = batch.column("copies").to_numpy()
-            _, same = np.unique(mix(window + batch.column("gram").to_numpy().view(np.uint64)[row]), return_inverse=True)
-            again = (np.bincount(same, weights=copies[row])[same] > 1) & (copies[row] == 1)
-            used, first = np.unique(row[again], return_index=True)
-            yield pa.record_batch({
-                "gram": batch.column("gram").take(pa.array(used)), "cover": batch.column("cover").take(pa.array(used)),
-                "numbers": pa.array(np.split(number[again].astype(np.int32), first[1:]) if len(used) else [], pa.list_(pa.int32()))})
-
-    return texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(rank, "gram long, cover long, numbers array<int>")
-
-
-def rank_by_window(texts: DataFrame) -> DataFrame:
-    """The same for grams in so many surroundings that no task should hold
-    them: one row per window, counted and joined by its hash."""
-
-    def single(batches):
-        for batch in batches:
-            row, number, window = _windows(batch)
-            row = pa.array(row)
-            yield pa.record_batch({**{c: batch.column(c).take(row) for c in ("gram", "cover", "copies")},
-                                   "number": number.astype(np.int32), "window": window.view(np.int64)})
-
-    rows = texts.mapInArrow(single, "gram long, cover long, copies long, number int, window long")
-    twice = store(rows.groupBy("gram", "window").agg(F.sum("copies").alias("n")).filter("n > 1").select("gram", "window"),
-                  "passage-repeats")
-    return rows.filter("copies = 1").join(twice, ["gram", "window"], "left_semi").groupBy("gram", "cover").agg(
-        F.array_sort(F.collect_list("number")).alias("numbers"))
-
-
-def repeated_windows(docs: DataFrame, most_kinds: int = MOST_KINDS) -> DataFrame:
-    """(doc, found): per document the anchors with repeated windows, as place
-    and the numbers of these windows, or null for all of them."""
+def cut_runs(texts: DataFrame, length: int) -> DataFrame:
+    """Cut runs of windows at multiples of a length, so that the runs of all
+    surroundings of an anchor line up. Adds core, a hash of what all windows
+    between two cuts share, and whole, a hash of all that the run covers."""
+    cuts = texts.withColumn("part", F.explode(F.sequence(F.floor(F.col("low") / length), F.floor(F.col("high") / length))))
+    low, high = F.greatest("low", F.col("part") * length), F.least("high", (F.col("part") + 1) * length - 1)
+    runs = cuts.select(
+        "gram", "cover", "copies", "part", low.alias("low"), high.alias("high"),
+        F.substring("bytes", (F.col("high") - high + 1).cast("int"), (high - low + LENGTH).cast("int")).alias("bytes"))
+    shared = F.substring("bytes", (F.col("high") - F.col("part") * length + 1).cast("int"), F.lit(LENGTH - length + 1))
+    return runs.withColumn("core", F.xxhash64("gram", "part", shared)).withColumn(
+        "whole", F.xxhash64("gram", "low", "high", "bytes")).drop("part")
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """(gram, cover, low, high) of runs of repeated windows, for covers that
+    occur once. Equal runs are merged before they are cut further, so an anchor
+    in many surroundings gives a few rows for each and meets in no one task."""
+    found = []
+    for length in RUNS:
+        runs = cut_runs(texts, length)
+        kinds = store(runs.groupBy("core", "whole", "gram", "low", "high").agg(
+            F.sum("copies").alias("copies"), F.min("cover").alias("cover"), F.min("bytes").alias("bytes")), "passage-runs")
+        again = store(kinds.filter("copies > 1").select("whole"), "passage-repeats")
+        found.append(runs.filter("copies = 1").join(again, "whole", "left_semi").select("gram", "cover", "low", "high"))
+        if length > 1:
+            unsettled = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).filter(
+                "kinds > 1 and least = 1").select("core")
+            texts = store(kinds.join(store(unsettled, "passage-cores"), "core", "left_semi").drop("core", "whole"), "passage-cut")
+    return reduce(DataFrame.union, found)
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """(doc, found): per document its runs of repeated windows, each packed as
+    the first window and the number of windows."""
     ranked = rank_anchors(docs)
     shared = ranked.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
     again = store(ranked.join(store(shared, "passage-grams"), "gram", "left_semi"), "passage-anchors")
@@ -209,34 +188,29 @@ def repeated_windows(docs: DataFrame, most_kinds: int = MOST_KINDS) -> DataFrame
     covers = store(again.groupBy("gram", "cover").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "place")).alias("at")), "passage-covers")
     mixed = covers.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).filter(
-        "kinds > 1 and least = 1").select("gram", "kinds")
-    texts = store(covered_texts(docs, covers.join(store(mixed, "passage-mixed"), "gram").select(
-        "gram", "cover", "copies", "kinds", "at.*")), "passage-covered")
+        "kinds > 1 and least = 1").select("gram")
+    texts = store(covered_texts(docs, covers.join(store(mixed, "passage-mixed"), "gram", "left_semi").select(
+        "gram", "cover", "copies", "at.*")), "passage-covered")
 
-    wholly = covers.filter("copies > 1").select("gram", "cover", F.lit(None).cast("array<int>").alias("numbers"))
-    settled = wholly.union(rank_in_tasks(texts.filter(F.col("kinds") <= most_kinds))).union(
-        rank_by_window(texts.filter(F.col("kinds") > most_kinds)))
-    return again.join(store(settled, "passage-settled"), ["gram", "cover"]).groupBy("doc").agg(
-        F.collect_set(F.struct("place", "numbers")).alias("found"))
+    nothing = F.lit(None).cast("long")
+    wholly = covers.filter("copies > 1").select("gram", "cover", nothing.alias("low"), nothing.alias("high"))
+    settled = store(wholly.union(repeated_runs(texts)), "passage-settled")
+    start, left, count = _unpacked(F.col("place"))
+    first, many = F.coalesce(start + left - F.col("high"), start), F.coalesce(F.col("high") - F.col("low") + 1, count)
+    return again.join(settled, ["gram", "cover"]).groupBy("doc").agg(
+        F.collect_set(F.shiftleft(first, BYTE).bitwiseOR(many)).alias("found"))
 
 
-def _spans(size: int, found: list[dict]) -> np.ndarray:
+def _spans(size: int, found: list[int]) -> np.ndarray:
     """Bounds of the maximal runs of bytes inside repeated windows."""
-    edges = np.zeros(size + 1, np.int64)
-    for own in found:
-        start, count = own["place"] >> PLACE_BITS, own["place"] & ((1 << PLACE_BITS) - 1)
-        if own["numbers"] is None:
-            edges[start] += 1
-            edges[start + count - 1 + LENGTH] -= 1
-        else:
-            windows = start + np.array(own["numbers"])
-            edges[windows] += 1
-            edges[windows + LENGTH] -= 1
+    runs = np.array(found, np.int64)
+    first, many = runs >> BYTE, runs & ((1 << BYTE) - 1)
+    edges = np.bincount(first, minlength=size + 1) - np.bincount(first + many - 1 + LENGTH, minlength=size + 1)
     covered = np.cumsum(edges[:-1]) > 0
     return np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
-def remove_repeated_passages(docs: DataFrame, most_kinds: int = MOST_KINDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut every byte inside a string of LENGTH bytes that also starts at
     another place of the corpus, the same document included.
 
@@ -249,7 +223,7 @@ def remove_repeated_passages(docs: DataFrame, most_kinds: int = MOST_KINDS) -> D
     ship_package(docs.sparkSession)
     marked = add_results(docs, {"_doc": F.xxhash64("doc_id", "text")})
     long = marked.filter(byte_count(F.col("text")) >= LENGTH).select(F.col("_doc").alias("doc"), "text")
-    found = store(repeated_windows(long, most_kinds).select(F.col("doc").alias("_doc"), F.col("found").alias("_found")), "passage-found")
+    found = store(repeated_windows(long).select(F.col("doc").alias("_doc"), F.col("found").alias("_found")), "passage-found")
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
     def cut(texts: pa.Array, founds: pa.Array) -> pa.Array:
