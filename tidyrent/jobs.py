@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidyrent import specs
 from tidyrent.functions import rules
+from tidyrent.functions.time import utc_month
 from tidyrent.operators import cleaning
 from tidyrent.plans import arrival, estimates, facts, identity, insights, loading, operations, pipeline, quality
 from tidyrent.session import work_dir
@@ -209,14 +210,19 @@ def double_booked_copies(spark: SparkSession, folder: str) -> DataFrame:
     return operations.double_booked_copies(read_clean(spark, folder, "rental"))
 
 
+def _active_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers and UTC months in which they rented."""
+    return read_distinct(spark, folder, "rental", "customer_id", month=utc_month(F.col("rental_date")))
+
+
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct renting customers per UTC month."""
-    return insights.monthly_active_customers(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
+    return insights.monthly_active_customers(_active_months(spark, folder))
 
 
 def rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per first-rental month, counted again in each later month they rent."""
-    return insights.rental_cohorts(read_distinct(spark, folder, "rental", "customer_id", "rental_date"))
+    return insights.rental_cohorts(_active_months(spark, folder))
 
 
 def monthly_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,8 +247,9 @@ def recover_dates(df: DataFrame, spec: specs.TableSpec, column: str,
     return clean_table(rewritten, spec)
 
 
-def distinct_passing(df: DataFrame, spec: specs.TableSpec, columns: list[str]) -> DataFrame:
-    """Distinct typed tuples of `columns` among the rows that pass every rule.
+def distinct_passing(df: DataFrame, spec: specs.TableSpec, columns: list[str], **derived: Column) -> DataFrame:
+    """Distinct typed tuples of `columns`, and of values derived from typed
+    columns, among the rows that pass every rule.
 
     For questions with set semantics (distinct values, existence, distinct
     result rows) this gives the same answer as the clean table, but the
@@ -259,12 +260,13 @@ def distinct_passing(df: DataFrame, spec: specs.TableSpec, columns: list[str]) -
     df = prepare(df, spec)
     typed = df.select(typed_projection(df, spec))
     ok = validity(spec, df.columns)
-    flagged = typed.select([F.when(ok, F.col(c)).alias(c) for c in columns] + [ok.alias("_ok")])
+    wanted = {c: F.col(c) for c in columns} | derived
+    flagged = typed.select([F.when(ok, value).alias(name) for name, value in wanted.items()] + [ok.alias("_ok")])
     grouped = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
     kept = grouped.filter(F.when(F.col("_n") > 0, F.col("_ok")))
     rules_by_name = {c.name: c.rule for c in spec.columns}
     out = []
-    for name in columns:
+    for name in wanted:
         stand_in = _stand_in(rules_by_name.get(name))
         out.append(F.coalesce(F.col(name), stand_in).alias(name) if stand_in is not None else F.col(name))
     return kept.select(out)

@@ -193,20 +193,18 @@ def rentals_by_staff(rental: DataFrame) -> DataFrame:
     )
 
 
-def monthly_active_customers(rental: DataFrame) -> DataFrame:
-    """Distinct renting customers per UTC calendar month of rental_date."""
-    pairs = rental.select(utc_month(F.col("rental_date")).alias("month"), "customer_id").distinct()
-    return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
+def monthly_active_customers(active: DataFrame) -> DataFrame:
+    """Renting customers per month, from distinct (customer_id, month) pairs."""
+    return active.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
 
 
-def rental_cohorts(rental: DataFrame) -> DataFrame:
+def rental_cohorts(active: DataFrame) -> DataFrame:
     """Customers per first-rental month, counted again in each later month.
 
-    Works on distinct (customer, month) pairs, so even the busiest customer
+    Takes distinct (customer_id, month) pairs, so even the busiest customer
     is one row per month before the per-customer window runs.
     """
-    pairs = rental.select("customer_id", utc_month(F.col("rental_date")).alias("month")).distinct()
-    with_cohort = pairs.withColumn(
+    with_cohort = active.withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy("customer_id"))
     )
     return with_cohort.groupBy(

@@ -5,7 +5,7 @@ Every column is read as text: cleaning decides types, never the reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent import specs
@@ -48,10 +48,11 @@ def read_clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return clean_table(read_sheet(spark, folder, table), specs.BY_NAME[table])
 
 
-def read_distinct(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+def read_distinct(spark: SparkSession, folder: str, table: str, *columns: str, **derived: Column) -> DataFrame:
     """Distinct typed tuples of some columns of a sheet's rule-passing rows,
-    for questions whose answer does not depend on repeated rows."""
+    and of values derived from them, for questions whose answer does not depend
+    on repeated rows."""
     published = published_clean(spark, table)
     if published is not None:
-        return published.select(*columns).distinct()
-    return distinct_passing(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns))
+        return published.select(*columns, *[value.alias(name) for name, value in derived.items()]).distinct()
+    return distinct_passing(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns), **derived)

@@ -1,8 +1,9 @@
 """Workbook files as a stream: decode new files once, clean, append per table.
 
 New listings are picked up by the file stream source, and the paths seen are
-kept as state, so each path is handled once also across restarts. Each file is decoded on the executors; the five sheets
-are cleaned by their recipes into one stream of rows tagged with their table
+kept as state, so each path is handled once also across restarts. Each file is
+decoded once, on the executors; the five sheets are cleaned by the rules of
+their recipes into one stream of rows tagged with their table
 (one struct column per table), and a stateful `dropDuplicates` keeps every
 equal clean row once across all files. Each micro-batch writes its rows per
 table into `<out>/<table>/batch_id=<n>`, replaced if the batch is replayed,
@@ -12,12 +13,13 @@ together with the per-file sheet markers that report missing sheets.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent import specs
-from tidyrent.operators.cleaning import apply_rules
+from tidyrent.operators.cleaning import passes, typed_value
 from tidyrent.sources import workbooks
 from tidyrent.streaming.rentals import _exists, _run, parquet_stream
 
@@ -28,29 +30,29 @@ MARKERS = "files"
 
 def tagged_clean_rows(decoded: DataFrame) -> DataFrame:
     """Clean rows of all five sheets plus one marker per (file, sheet), as
-    (kind, path, sheet, present, store, customer, film, inventory, rental)."""
-    frames = {}
-    for spec in specs.TABLES:
-        typed = apply_rules(workbooks.sheet_table(decoded, spec.name, spec.names), spec)
-        frames[spec.name] = typed.select(F.struct(*typed.columns).alias(spec.name))
-    types = {name: df.schema[name].dataType for name, df in frames.items()}
-
-    def shaped(kind: str, df: DataFrame, own: str | None) -> DataFrame:
-        cols = [F.lit(kind).alias("kind")]
-        if own is None:
-            cols += [F.col("path"), F.col("sheet"), F.col("present")]
-        else:
-            cols += [F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("sheet"),
-                     F.lit(None).cast("boolean").alias("present")]
-        for name, dtype in types.items():
-            cols.append(F.col(name) if name == own else F.lit(None).cast(dtype).alias(name))
-        return df.select(cols)
+    (kind, path, sheet, present, store, customer, film, inventory, rental).
+
+    One projection types the rows of all sheets, so a file is decoded once.
+    Rejected rows are blanked, not filtered: a filter would be pushed below the
+    projection and evaluate every rule again.
+    """
+    marker = F.col("row_num").isNull()
+
+    def typed(spec: specs.TableSpec) -> Column:
+        cells = {c: F.col("cells").getItem(c) for c in spec.names}
+        cells |= {c: F.coalesce(cells[c], F.lit(value)) for c, value in spec.fill_nulls.items()}
+        values = F.struct(*[typed_value(c.rule, cells[c.name]).alias(c.name) for c in spec.columns])
+        return F.when(~marker & (F.col("sheet") == spec.name), values).alias(spec.name)
+
+    def valid(spec: specs.TableSpec) -> Column:
+        checks = [passes(c.rule, F.col(spec.name)[c.name]) for c in spec.columns]
+        return reduce(Column.__and__, [c for c in checks if c is not None], F.col(spec.name).isNotNull())
 
-    markers = decoded.filter(F.col("row_num").isNull())
-    out = shaped(MARKERS, markers, None)
-    for name, df in frames.items():
-        out = out.unionByName(shaped(name, df, name))
-    return out
+    rows = decoded.select("path", "sheet", "present", marker.alias("marker"), *[typed(spec) for spec in specs.TABLES])
+    return rows.select(
+        F.when(F.col("marker"), MARKERS).otherwise(F.col("sheet")).alias("kind"),
+        *[F.when(F.col("marker"), F.col(c)).alias(c) for c in ("path", "sheet", "present")],
+        *[F.when(valid(spec), F.col(spec.name)).alias(spec.name) for spec in specs.TABLES])
 
 
 def run_ingest(files: DataFrame, out: str, checkpoint: str) -> None:
@@ -67,7 +69,7 @@ def run_ingest(files: DataFrame, out: str, checkpoint: str) -> None:
             if missing:
                 log.warning("batch %d: %d (file, sheet) pairs missing; listed in %s/%s", batch_id, missing, out, MARKERS)
             for spec in specs.TABLES:
-                part = batch.filter(F.col("kind") == spec.name).select(f"{spec.name}.*")
+                part = batch.filter(F.col(spec.name).isNotNull()).select(f"{spec.name}.*")
                 part.write.mode("overwrite").parquet(f"{out}/{spec.name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
