@@ -2,7 +2,9 @@
 
 A small network predicts every word from the two words on either side. It
 learns from all windows of the corpus: each task trains on its own documents
-from a common start, and the tasks' parameters are averaged.
+from a common start, and the tasks' parameters are averaged. Rare words share
+outputs of the network; a word's part of its output comes from a table with the
+counts of all words, so that every word has its own probability.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyrent.llm.tables import add_results
-from tidyrent.llm.tokens import byte_classes, hash_slices, text_blocks, token_bounds
+from tidyrent.llm.tables import add_results, store
+from tidyrent.llm.tokens import BASE, byte_classes, hash_slices, mix, text_blocks, token_bounds
 from tidyrent.session import ship_package
 
 WORD_BYTES = byte_classes(1, space=0, letters=2, high=2, digits=3)
@@ -34,9 +36,8 @@ def _words(texts: pa.Array):
         yield row, hash_slices(data, starts, ends), first
 
 
-def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the commonest words, ascending, and the entry of each, by
-    counts over all texts."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, n): the hash and the count of every word of all texts."""
 
     def count(batches):
         for batch in batches:
@@ -45,12 +46,30 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.record_batch({"word": own.view(np.int64), "n": counts.astype(np.int64)})
 
     counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return store(counts, "word-counts")
+
+
+def common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the commonest words, ascending, and the entry of each."""
     top = counts.orderBy(F.desc("n"), "word").limit(ENTRIES - SHARED).toPandas()
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     return words[order], order
 
 
+def shared_sizes(counts: DataFrame, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For each shared entry the counts of its words, each raised by one, and
+    one more for words that are not in the table."""
+    sums = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("entry")).agg(F.sum(F.col("n") + 1).alias("n"))
+    sizes = np.ones(SHARED)
+    for row in sums.collect():
+        sizes[row.entry] += row.n
+    common = counts.sparkSession.createDataFrame([(int(w),) for w in known[0].view(np.int64)], "word long")
+    for row in counts.join(F.broadcast(common), "word").collect():
+        sizes[row.word % SHARED] -= row.n + 1
+    return sizes
+
+
 def entries(words: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The entry of every word."""
     hashes, places = known
@@ -128,14 +147,15 @@ def learn(net: list[np.ndarray], past: list[np.ndarray], around: np.ndarray, wor
         net[i] -= RATE * slope / np.sqrt(past[i])
 
 
-def fit(docs: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], list[np.ndarray]]:
+def fit(docs: DataFrame, counts: DataFrame | None = None) -> tuple[tuple[np.ndarray, np.ndarray], list[np.ndarray]]:
     """The common words and the network, learnt from every window of docs.
+    counts: their count_words, if already taken.
 
     A task returns its parameters and its number of words, by which they are
     averaged; their number is fixed, so the driver's share does not grow.
     """
     ship_package(docs.sparkSession)
-    known = common_words(docs)
+    known = common_words(count_words(docs) if counts is None else counts)
 
     def train(batches):
         net, past, seen = start(), [np.full(s, 1e-6, np.float32) for s in SHAPES], 0
@@ -160,39 +180,80 @@ def fit(docs: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], list[np.ndarray
     return known, [p.reshape(s) for p, s in zip(parts, SHAPES)]
 
 
+def _score_block(first: np.ndarray, words: np.ndarray, net: list[np.ndarray]) -> np.ndarray:
+    """The sum of the log-probabilities of each text's entries."""
+    around, logs = windows(words, first), np.zeros(len(words))
+    for i in range(0, len(words), 8 * BATCH):
+        order = i + np.argsort(words[i : i + 8 * BATCH], kind="stable")
+        group, member = words[order] // MEMBERS, words[order] % MEMBERS
+        _, groups, members, _ = guess(net, around[:, order], group, member)
+        each = np.arange(len(order))
+        logs[order] = groups[each, group] + members[each, member]
+    total = np.concatenate([[0], np.cumsum(logs)])
+    return total[first[1:]] - total[first[:-1]]
+
+
 def score_texts(texts: pa.Array, known, net: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Words, and the sum of their log-probabilities, of each text."""
+    """Words, and the sum of the log-probabilities of their entries, of each text."""
     sizes, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for row, hashes, first in _words(texts):
-        words = entries(hashes, known)
-        around, logs = windows(words, first), np.zeros(len(words))
-        for i in range(0, len(words), 8 * BATCH):
-            order = i + np.argsort(words[i : i + 8 * BATCH], kind="stable")
-            group, member = words[order] // MEMBERS, words[order] % MEMBERS
-            _, groups, members, _ = guess(net, around[:, order], group, member)
-            each = np.arange(len(order))
-            logs[order] = groups[each, group] + members[each, member]
-        total = np.concatenate([[0], np.cumsum(logs)])
         sizes[row : row + len(first) - 1] = np.diff(first)
-        sums[row : row + len(first) - 1] = total[first[1:]] - total[first[:-1]]
+        sums[row : row + len(first) - 1] = _score_block(first, entries(hashes, known), net)
     return sizes, sums
 
 
-def score_pseudo_likelihood(docs: DataFrame) -> DataFrame:
+def rare_words(hashes: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct words in shared entries: row, hash and count."""
+    rare = np.flatnonzero(words >= ENTRIES - SHARED)
+    row = np.searchsorted(first, rare, "right") - 1
+    both = mix(hashes[rare] + row.astype(np.uint64) * np.uint64(BASE))
+    _, at, counts = np.unique(both, return_index=True, return_counts=True)
+    return row[at], hashes[rare[at]], counts
+
+
+def score_pseudo_likelihood(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """Add n_tokens, log_likelihood (summed over the tokens, each predicted
     from both sides) and mean_log_likelihood (null without tokens).
 
+    The model is learnt from the texts of corpus, or of docs themselves. A
+    word's probability is that of its entry times the word's share of it.
     Null and empty texts have no tokens and the sum 0. Rows and other columns
     stay; input columns with the added names are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs))
-
-    @F.arrow_udf("struct<n: long, total: double>")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(x) for x in score_texts(texts, *model.value)], ["n", "total"])
-
-    scored = add_results(docs, {"_score": score(F.col("text"))})
+    corpus = docs if corpus is None else corpus
+    ship_package(docs.sparkSession)
+    counts = count_words(corpus)
+    known, net = fit(corpus, counts)
+    model = docs.sparkSession.sparkContext.broadcast((known, net, np.log(shared_sizes(counts, known))))
+
+    def score(batches):
+        """One row for each text, filed under its own key, and one for each of
+        its rare words, filed under the word."""
+        known, net, sizes = model.value
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for start, hashes, first in _words(batch.column(1)):
+                own, words = keys[start : start + len(first) - 1], entries(hashes, known)
+                row, rare, n = rare_words(hashes, first, words)
+                total = _score_block(first, words, net)
+                total -= np.bincount(row, n * sizes[(rare % np.uint64(SHARED)).astype(np.int64)], len(own))
+                none = np.zeros(len(row))
+                yield pa.record_batch({
+                    "key": np.concatenate([own, own[row]]), "word": np.concatenate([own, rare.view(np.int64)]),
+                    "times": np.concatenate([np.zeros(len(own), np.int32), n.astype(np.int32)]),
+                    "tokens": pa.array(np.concatenate([np.diff(first), none.astype(np.int64)]), mask=np.arange(len(own) + len(row)) >= len(own)),
+                    "total": np.concatenate([total, none])})
+
+    # Equal texts have equal scores, so results are kept by a hash of the text.
+    key = F.xxhash64("text")
+    parts = docs.select(key.alias("key"), "text").mapInArrow(score, "key long, word long, times int, tokens long, total double")
+    seen = F.log(F.coalesce("n", F.lit(0)) + 1.0)
+    # count("tokens") is the number of texts with the key.
+    scores = store(parts.join(counts, "word", "left").groupBy("key").agg(
+        F.max("tokens").alias("_n"),
+        (F.sum(F.col("total") + F.col("times") * seen) / F.count("tokens")).alias("_total")), "text-scores")
+    scored = docs.withColumn("_text_key", key).join(scores.withColumnRenamed("key", "_text_key"), "_text_key")
     return add_results(scored, {
-        "n_tokens": F.col("_score.n"), "log_likelihood": F.col("_score.total"),
-        "mean_log_likelihood": F.when(F.col("_score.n") > 0, F.col("_score.total") / F.col("_score.n")),
-    }).drop("_score")
+        "n_tokens": F.col("_n"), "log_likelihood": F.col("_total"),
+        "mean_log_likelihood": F.when(F.col("_n") > 0, F.col("_total") / F.col("_n")),
+    }).drop("_text_key", "_n", "_total")
