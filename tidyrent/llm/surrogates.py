@@ -48,7 +48,7 @@ ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS
 LEAST_PHONE_DIGITS = 9
 # Entities hold a digit, an @, a title or a given name. Only the surroundings
 # of such spots are searched, as far as REACH characters beyond them.
-SPOT = re.compile(r"[\d@]|[^\W\d_a-zа-я]\w+")
+SPOT = re.compile(r"[\d@]|[^\W\d_a-zа-я][^\W\d_]+")
 NAMED = {*TITLES, *(n for names in GIVEN_NAMES.values() for n in names)}
 REACH = 64
 
