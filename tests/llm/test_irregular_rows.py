@@ -61,6 +61,12 @@ def test_row_removing_operators_keep_the_columns(spark):
         assert once.columns == docs.columns and once.count() <= len(TEXTS)
 
 
+def test_different_texts_without_own_ids_all_stay(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(80)) for topic in ("sea", "wood", "hill", "town", "lake", "road")]
+    docs = spark.createDataFrame([(None if i < 3 else 7, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(texts)
+
+
 def test_urls(spark):
     urls = [(1, None), (2, ""), (3, "no scheme"), (None, "http://A.net"), (4, "HTTP://b.A.NET:80/x/?utm_source=a#f"), (4, "ftp://c.org/y?b=1&a=2")]
     pages = spark.createDataFrame(urls, "page_id long, url string").withColumn("verdict", F.lit("clash"))

@@ -151,6 +151,16 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return table.repartition("key").sortWithinPartitions("key").mapInArrow(verified, "a long, b long")
 
 
+def _print_groups(marked: DataFrame, distance: int) -> DataFrame:
+    """(print, first, root): each print's smallest doc_id, and the print that
+    stands for its group."""
+    smallest = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
+    roots = connected_components(near_links(marked, distance))
+    placed = smallest.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("component", "print").alias("root"))
+    return store(placed, "simhash-groups")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group documents linked by fingerprints `distance` bits apart or fewer.
 
@@ -161,11 +171,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = MAX
     row stays, repeated ones too.
     """
     marked = store(fingerprints(docs, shingle), "simhash-prints")
-    smallest = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(marked, distance))
-    placed = smallest.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("component", "print").alias("root"))
-    placed = store(placed, "simhash-groups")
+    placed = _print_groups(marked, distance)
     groups = placed.groupBy("root").agg(F.min("first").alias("_component"))
     by_print = store(placed.join(groups, "root").select(F.col("print").alias("_print"), "_component"), "simhash-members")
     joined = marked.join(by_print, F.col("print") == F.col("_print"))
@@ -181,9 +187,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     stays; a group without any id keeps one row too."""
     columns = docs.columns
     whole = docs.select("doc_id", F.xxhash64(*[docs[f"`{c}`"] for c in columns]).alias("_row"), "text")
-    chosen = near_duplicates(whole, shingle, distance).groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("kept"))
+    marked = store(fingerprints(whole, shingle), "simhash-prints")
+    first = marked.groupBy("print").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("kept"))
+    # Grouped by print, as ids may be missing or shared by different texts.
+    chosen = first.join(_print_groups(marked, distance), "print").groupBy("root").agg(F.min("kept").alias("kept"))
     kept = store(chosen.select(F.col("kept._row").alias("_kept")), "simhash-kept")
-    marked = docs.withColumn("_row", F.xxhash64(*[docs[f"`{c}`"] for c in columns]))
-    once = marked.join(kept, F.col("_row") == F.col("_kept"), "left_semi")
+    rows = docs.withColumn("_row", F.xxhash64(*[docs[f"`{c}`"] for c in columns]))
+    once = rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi")
     return once.dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in columns])
