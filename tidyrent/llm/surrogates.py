@@ -176,6 +176,8 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[Found]]:
 
 def _identity(kind: str, text: str) -> str:
     """What two spellings of one entity have in common."""
+    if kind == "ip":
+        return ".".join(str(int(part)) for part in text.split("."))
     return re.sub(r"\D", "", text) if kind in ("card", "phone") else text.lower() if kind == "email" else text
 
 
