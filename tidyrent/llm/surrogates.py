@@ -35,11 +35,24 @@ GENDERED = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "
 HEX = ["0123456789abcdef"]
 ROUNDS = 6
 
+# Phone numbers; # is a digit with what may stand before it. Forms of fixed
+# length come first, so that a number that follows is not taken in.
+PHONES = [
+    r"\+(?:[17]#{10}|3[34](?: ?\(0\))?#{9}|44(?: ?\(0\))?#{10}|\d#{7,14})",
+    r"0[1-9](?:[ .-]?\d\d){4}",
+    r"\(?0[1-9]#{7,10}",
+    r"(?:[18][ .-]?)?\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]?\d\d[ .-]?\d\d",
+    r"[6-9]\d{8}",
+    r"\d{10,12}",
+    r"(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ ./-]\d{2,5}){1,4}",
+]
+
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w.+-])(?!\d{4}-\d\d-\d\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ ./-]\d{2,5}){1,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w.+-])(?<!\b\d/)(?<!\b\d\d/)(?!\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d(?!\d))(?:"
+             + "|".join(PHONES).replace("#", r"(?:[ ./()-]{0,2}\d)") + r")(?![\w-]|\.\d)",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[\w-]{20,}(?![\w-])",
     "person": r"(?<!\w)(?:(?:" + "|".join(TITLES) + r")\.? (?:[^\W\d_a-zа-я][^\W\d_]+ )?|(?:"
               + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") )[^\W\d_a-zа-я][^\W\d_]+(?!\w)",
