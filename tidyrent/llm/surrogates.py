@@ -9,27 +9,27 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyrent.llm.given_names import GIVEN_NAMES
 from tidyrent.llm.tables import add_results
 from tidyrent.session import ship_package
 
-# Given names by script and gender; a surrogate is another name of the list.
-GIVEN_NAMES = {
-    ("latin", "f"): ["Alice", "Anna", "Carmen", "Claire", "Elena", "Emma", "Julia", "Laura", "Lucía", "Maria", "Mary", "Sarah", "Sophie", "Susan"],
-    ("latin", "m"): ["Carlos", "David", "Hans", "Jack", "James", "Jean", "John", "José", "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas"],
-    ("cyrillic", "f"): ["Анна", "Екатерина", "Елена", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
-    ("cyrillic", "m"): ["Александр", "Алексей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
-}
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"]
+# Words between given names and surnames; they stay as they are.
+PARTICLES = ["von", "van", "der", "den", "de", "del", "la", "las", "los", "le", "du", "di", "da", "dos", "zu", "zum", "ter", "bin", "al"]
 # Letters that change places with each other in surnames and words.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-           "áéíóú", "äöü", "аеиоу", "бвгджзклмнпрстфхцчш", "АЕИОУ", "БВГДЖЗКЛМНПРСТФХЦЧШ"]
+           "áéíóú", "äöü", "ÁÉÍÓÚ", "ÄÖÜ", "аеиоу", "бвгджзклмнпрстфхцчш", "АЕИОУ", "БВГДЖЗКЛМНПРСТФХЦЧШ", "ыэюяё", "ЭЮЯЁ", "ь", "ъ", "й",
+           "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "άέήίόύώ", "ΆΈΉΊΌΎΏ", "ς"]
 # Endings of surnames that show gender; they stay as they are.
 GENDERED = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский")
 HEX = ["0123456789abcdef"]
@@ -47,6 +47,21 @@ PHONES = [
     r"(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ ./-]\d{2,5}){1,4}",
 ]
 
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for any of the words, which are grouped by first letter."""
+    return "|".join(f"{first}(?:{'|'.join(w[1:] for w in own)})" for first, own in groupby(words, lambda w: w[0]))
+
+
+NAMED = {*TITLES, *(n for names in GIVEN_NAMES.values() for n in names)}
+LETTERS = [c for c in map(chr, range(1 << 16)) if c.isalpha()]
+CAPITAL = "[" + "".join(c for c in LETTERS if c.isupper() or c.istitle()) + "]"
+# A letter of a script without capitals.
+UNCASED = "[^\\W\\d_" + "".join(c for c in LETTERS if c.isupper() or c.istitle() or c.islower()) + "]"
+PARTICLE = f"(?:(?:{'|'.join(PARTICLES)}) )*"
+# Capitalised words, with hyphens or apostrophes inside, and initials.
+SURNAME = rf"{CAPITAL}(?:[^\W\d_]*(?:[-'’][^\W\d_]{{2,}})+|[^\W\d_]+|\.)"
+SURNAMES = f"{SURNAME}(?: {SURNAME})*"
+
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
@@ -54,15 +69,14 @@ KINDS = {
     "phone": r"(?<![\w.+-])(?<!\b\d/)(?<!\b\d\d/)(?!\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d(?!\d))(?:"
              + "|".join(PHONES).replace("#", r"(?:[ ./()-]{0,2}\d)") + r")(?![\w-]|\.\d)",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[\w-]{20,}(?![\w-])",
-    "person": r"(?<!\w)(?:(?:" + "|".join(TITLES) + r")\.? (?:[^\W\d_a-zа-я][^\W\d_]+ )?|(?:"
-              + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") )[^\W\d_a-zа-я][^\W\d_]+(?!\w)",
+    "person": rf"(?<!\w)(?=[^\W\d_])(?:(?:(?:{'|'.join(TITLES)})\.? )+(?:{PARTICLE}{SURNAMES}|{UNCASED}+(?: {UNCASED}+)?)"
+              rf"|(?:{_any_of(sorted(NAMED - {*TITLES}))})(?:-[^\W\d_]+)? {PARTICLE}{SURNAMES})(?!\w)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 LEAST_PHONE_DIGITS = 9
 # Entities hold a digit, an @, a title or a given name. Only the surroundings
 # of such spots are searched, as far as REACH characters beyond them.
-SPOT = re.compile(r"[\d@]|[^\W\d_a-zа-я][^\W\d_]+")
-NAMED = {*TITLES, *(n for names in GIVEN_NAMES.values() for n in names)}
+SPOT = re.compile(rf"[\d@]|{CAPITAL}[^\W\d_]+")
 REACH = 64
 
 
@@ -83,9 +97,26 @@ def permute(places: Sequence[int], sizes: Sequence[int], key: bytes) -> list[int
     return now
 
 
-def permute_text(text: str, key: bytes, classes: Sequence[str] = CLASSES) -> str:
-    """Permute the characters of a text within their classes; others stay."""
-    known = [(i, c, c.index(ch)) for i, ch in enumerate(text) for c in classes if ch in c]
+@cache
+def letter_class(char: str) -> str:
+    """The characters that a letter or digit changes places with: its class in
+    CLASSES, or those of its script and case nearby. Empty for other ones."""
+    def like(c: str) -> tuple[str, str]:
+        return unicodedata.category(c), unicodedata.name(c, "").split("-")[0].split(" ")[0]
+
+    if own := next((c for c in CLASSES if char in c), ""):
+        return own
+    if not (char.isalpha() or char.isdecimal()):
+        return ""
+    row = ord(char) & ~127
+    return "".join(c for c in map(chr, range(row, row + 128)) if like(c) == like(char) and not any(c in own for own in CLASSES))
+
+
+def permute_text(text: str, key: bytes, classes: Sequence[str] | None = None) -> str:
+    """Permute the characters of a text within the given classes, or those of
+    letter_class; others stay."""
+    own = [letter_class(ch) if classes is None else next((c for c in classes if ch in c), "") for ch in text]
+    known = [(i, c, c.index(text[i])) for i, c in enumerate(own) if c]
     moved = permute([p for _, _, p in known], [len(c) for _, c, _ in known], key)
     out = list(text)
     for (i, c, _), place in zip(known, moved):
@@ -105,20 +136,40 @@ def _fill(pattern: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(rest), pattern)
 
 
+def _surname(word: str, key: bytes) -> str:
+    """A surname with its letters permuted, its gender kept. Results that are
+    given names or have another ending are permuted on, so that different
+    words never meet."""
+    def ending(w: str) -> str:
+        return next((e for e in GENDERED if w.endswith(e) and len(w) > len(e) + 1), "")
+
+    kept, out = ending(word), word
+    while True:
+        out = permute_text(out.removesuffix(kept), key) + kept
+        if out not in NAMED and ending(out) == kept:
+            return out
+
+
 def _person(name: str, key: bytes) -> str:
-    """Titles stay, given names change within script and gender, and surnames
-    within their letters."""
+    """Titles and particles stay, given names change within script and gender,
+    and surnames within their letters."""
     out = []
-    for word in name.split(" "):
+    for word in re.split(r"([^\w.]+)", name):
         pool = next((names for names in GIVEN_NAMES.values() if word in names), None)
-        if word.rstrip(".") in TITLES:
+        if word.rstrip(".") in TITLES or word in PARTICLES or not word[:1].isalpha():
             out.append(word)
         elif pool:
             out.append(pool[permute([pool.index(word)], [len(pool)], key)[0]])
         else:
-            ending = next((e for e in GENDERED if word.endswith(e) and len(word) > len(e) + 1), "")
-            out.append(permute_text(word.removesuffix(ending), key) + ending)
-    return " ".join(out)
+            out.append(_surname(word, key))
+    return "".join(out)
+
+
+def _mentions(people: Sequence[str]) -> re.Pattern | None:
+    """A pattern for single names of the people, also with a genitive s."""
+    words = {w for name in people for w in re.split(r"[^\w.]+", name)
+             if len(w) > 1 and w[-1] != "." and w not in TITLES and w not in PARTICLES}
+    return re.compile(rf"(?<!\w)(?:{'|'.join(sorted(words))})(?=s?(?!\w))") if words else None
 
 
 def surrogate(kind: str, entity: str, key: bytes) -> str:
@@ -131,7 +182,7 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if kind == "person":
         return _person(entity, key)
     if kind == "secret":
-        return permute_text(entity, key, HEX if re.fullmatch("[0-9a-f]+", entity) else CLASSES)
+        return permute_text(entity, key, HEX if re.fullmatch("[0-9a-f]+", entity) else None)
     digits = re.sub(r"\D", "", entity)
     if kind == "card":
         start = permute_text(digits[:-1], key)
@@ -170,19 +221,23 @@ def likely_parts(text: str) -> list[tuple[int, int]]:
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[Found]]:
-    """The text with surrogates, and what was replaced, in order."""
-    found = []
-
-    def swap(match: re.Match) -> str:
-        kind, entity = match.lastgroup, match[0]
-        if kind == "phone" and len(re.sub(r"\D", "", entity)) < LEAST_PHONE_DIGITS:
-            return entity
-        found.append(Found(kind, entity, surrogate(kind, entity, key)))
-        return found[-1].surrogate
-
-    out, done = [], 0
+    """The text with surrogates, and what was replaced, in order. Names of a
+    person found anywhere in the text are replaced wherever they stand alone."""
+    spans = []
     for start, end in likely_parts(text):
-        out += [text[done:start], ENTITY.sub(swap, text[start:end])]
+        for match in ENTITY.finditer(text[start:end]):
+            kind, entity = match.lastgroup, match[0]
+            if kind != "phone" or len(re.sub(r"\D", "", entity)) >= LEAST_PHONE_DIGITS:
+                spans.append((start + match.start(), start + match.end(), kind))
+    if mentions := _mentions([text[start:end] for start, end, kind in spans if kind == "person"]):
+        gaps = zip([0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans), len(text)])
+        spans += [(*match.span(), "person") for low, high in gaps for match in mentions.finditer(text, low, high)]
+        spans.sort()
+    out, found, done = [], [], 0
+    for start, end, kind in spans:
+        entity = text[start:end]
+        found.append(Found(kind, entity, surrogate(kind, entity, key)))
+        out += [text[done:start], found[-1].surrogate]
         done = end
     return "".join([*out, text[done:]]), found
 
