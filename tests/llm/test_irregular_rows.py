@@ -7,6 +7,7 @@ from tidyrent.llm import (
     decontamination, mixing, pseudo_likelihood, quality_network, quality_rules, repeated_passages, sharding, simhash,
     surrogates, url_filter,
 )
+from tidyrent.llm.tables import labelled_texts
 
 SCHEMA = ("doc_id long, text string, source string, size string, score string, fingerprint string, n_words string, "
           "shard string, removed string, doc string, quality string, target string, items string, entities string")
@@ -67,6 +68,13 @@ def test_different_texts_without_own_ids_all_stay(spark):
     assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(texts)
 
 
+def test_repeated_ids_give_one_row_to_learn_from(spark):
+    docs = spark.createDataFrame([(i % 3, f"text {i}") for i in range(300)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i % 3, int(i % 3 > 0 or i < 30)) for i in range(300)], "doc_id long, quality int")
+    got = labelled_texts(docs, marks, "quality", 1000).collect()
+    assert sorted(map(tuple, got)) == [(0, "text 0", 0), (1, "text 1", 1), (2, "text 101", 1)]
+
+
 def test_urls(spark):
     urls = [(1, None), (2, ""), (3, "no scheme"), (None, "http://A.net"), (4, "HTTP://b.A.NET:80/x/?utm_source=a#f"), (4, "ftp://c.org/y?b=1&a=2")]
     pages = spark.createDataFrame(urls, "page_id long, url string").withColumn("verdict", F.lit("clash"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyrent.llm.tables import sample_labels
+from tidyrent.llm.tables import labelled_texts
 from tidyrent.llm.tokens import byte_classes, hash_slices, text_blocks, token_bounds
 from tidyrent.session import ship_package
 
@@ -160,8 +160,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
     def pooled(texts: pa.Array) -> pa.Array:
         return pa.array(list(pool(texts, vectors.value)), pa.list_(pa.float32()))
 
-    rows = docs.select("doc_id", pooled(F.col("text")).alias("vector")).join(
-        sample_labels(labels, label, limit), "doc_id").orderBy("doc_id").select("vector", "label").toArrow()
+    rows = labelled_texts(docs, labels, label, limit).select(
+        "doc_id", pooled(F.col("text")).alias("vector"), "label").orderBy("doc_id").select("vector", "label").toArrow()
     x = np.array([v.values.to_numpy() for v in rows["vector"]]).reshape(-1, DIMENSIONS)
     net = context.broadcast(train(x, rows["label"].to_numpy()))
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyrent.llm.tables import add_results, sample_labels
+from tidyrent.llm.tables import add_results, labelled_texts
 from tidyrent.llm.tokens import byte_classes, hash_slices, mix, text_blocks, token_bounds
 from tidyrent.session import ship_package
 
@@ -131,8 +131,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
             pa.array([p for p, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())),
         ], ["places", "amounts"])
 
-    chosen = F.broadcast(sample_labels(labels, label, limit))
-    learned = docs.select("doc_id", "text").join(chosen, "doc_id").select(
+    learned = labelled_texts(docs, labels, label, limit).select(
         "doc_id", hashed(F.col("text")).alias("f"), "label").orderBy("doc_id").select("f.*", "label")
     table = learned.toArrow()
     places, amounts = ([x.values.to_numpy() for x in table[c]] for c in ("places", "amounts"))

@@ -42,10 +42,19 @@ def byte_count(text: Column) -> Column:
 
 
 def sample_labels(labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """(doc_id, label) rows to learn from: all of them, or about `limit`
-    chosen by a hash of their id where there are more. Rows without an id or
+    """(doc_id, label) rows to learn from, one for each id: all of them, or
+    about `limit` chosen by a hash of their id where there are more. Of several
+    labels the commonest counts, the lowest on a tie. Rows without an id or
     label are left out."""
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select(
-        "doc_id", F.col(label).cast("int").alias("label"))
+        "doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.mode("label", True).alias("label"))
     share = min(1.0, limit / max(1, usable.count()))
     return usable.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """(doc_id, text, label) of the sampled labels, one row for each id however
+    often it is repeated: the one with the smallest text."""
+    chosen = F.broadcast(sample_labels(labels, label, limit))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.min("label").alias("label"))
