@@ -6,10 +6,13 @@ needed, `labels.parquet` and `benchmark.parquet`, and covers the whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent.llm import (
+    byte_pairs,
     decontamination,
     mixing,
     pseudo_likelihood,
@@ -100,3 +103,15 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well each document's words can be guessed from their neighbours."""
     return pseudo_likelihood.score_pseudo_likelihood(_documents(spark, folder)).drop("text")
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Checksums of each document's token ids and of the text they decode to.
+    The tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names,
+    unless another file is given."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(_documents(spark, folder), path).drop("text")
+    return byte_pairs.decode_ids(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
