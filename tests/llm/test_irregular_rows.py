@@ -7,7 +7,7 @@ from tidyrent.llm import (
     decontamination, mixing, pseudo_likelihood, quality_network, quality_rules, repeated_passages, sharding, simhash,
     surrogates, url_filter,
 )
-from tidyrent.llm.tables import labelled_texts
+from tidyrent.llm.tables import HASHES, labelled_texts, sampled_hashes
 
 SCHEMA = ("doc_id long, text string, source string, size string, score string, fingerprint string, n_words string, "
           "shard string, removed string, doc string, quality string, target string, items string, entities string")
@@ -75,6 +75,25 @@ def test_repeated_ids_give_one_row_to_learn_from(spark):
     assert sorted(map(tuple, got)) == [(0, "text 0", 0), (1, "text 1", 1), (2, "text 101", 1)]
 
 
+def test_samples_keep_their_size_however_many_rows_there_are():
+    for rows in (1, 4000, 4001, 10**9, 10**12, 10**15):
+        assert abs(sampled_hashes(4000, rows) / HASHES * rows - min(rows, 4000)) < 1
+    assert sampled_hashes(4000, 0) == 0
+
+
+def test_listed_urls_block_pages_and_false_hits_do_not(spark, monkeypatch):
+    # A filter with all bits set passes every page to the exact join.
+    bloom = url_filter.blocked_bloom
+    full = lambda listed: (bloom(listed)[0].withColumn("word", F.lit(-1).cast("long")), bloom(listed)[1])
+    pages = spark.createDataFrame([(i, f"http://host{i}.org/page?utm_source=x&id={i}") for i in range(300)], "page_id long, url string")
+    listed = spark.createDataFrame([(f"https://HOST{i}.org:443/page/?id={i}#top",) for i in range(0, 300, 20)], "url string")
+    for chosen in (bloom, full):
+        monkeypatch.setattr(url_filter, "blocked_bloom", chosen)
+        judged = url_filter.filter_urls(pages, listed)
+        assert {r.page_id for r in judged.filter("verdict = 'block'").collect()} == set(range(0, 300, 20))
+        assert judged.count() == 300
+
+
 def test_urls(spark):
     urls = [(1, None), (2, ""), (3, "no scheme"), (None, "http://A.net"), (4, "HTTP://b.A.NET:80/x/?utm_source=a#f"), (4, "ftp://c.org/y?b=1&a=2")]
     pages = spark.createDataFrame(urls, "page_id long, url string").withColumn("verdict", F.lit("clash"))

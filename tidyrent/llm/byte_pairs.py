@@ -28,7 +28,7 @@ PIECE = 1 << 15
 # contraction, the end of white space, a special token) lies within so many bytes.
 WINDOW, MARGIN = 64, 32
 # Characters handled at once, and words whose ids a task remembers.
-BLOCK, WORDS = 1 << 20, 500_000
+BLOCK, WORDS = 1 << 18, 100_000
 
 # White space as the tokenizer's splitting pattern knows it. It always splits a
 # text where white space follows another character.

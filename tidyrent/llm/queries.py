@@ -23,7 +23,7 @@ from tidyrent.llm import (
     simhash,
     surrogates,
 )
-from tidyrent.llm.tables import byte_count
+from tidyrent.llm.tables import byte_count, store
 from tidyrent.sources.sheets import read_table
 
 SHARDS = 40
@@ -110,7 +110,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | No
     The tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names,
     unless another file is given."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = byte_pairs.encode_texts(_documents(spark, folder), path).drop("text")
+    # Stored, so that no task runs an encoder and a decoder side by side.
+    encoded = store(byte_pairs.encode_texts(_documents(spark, folder), path).drop("text"), "token-ids")
     return byte_pairs.decode_ids(encoded, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -10,6 +10,8 @@ from tidyrent.session import work_dir
 
 # A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Values of the hash that samples rows.
+HASHES = 1 << 62
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
@@ -41,6 +43,11 @@ def byte_count(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def sampled_hashes(limit: int, rows: int) -> int:
+    """How many of HASHES hash values choose about `limit` of so many rows."""
+    return HASHES * min(limit, rows) // max(1, rows)
+
+
 def sample_labels(labels: DataFrame, label: str, limit: int) -> DataFrame:
     """(doc_id, label) rows to learn from, one for each id: all of them, or
     about `limit` chosen by a hash of their id where there are more. Of several
@@ -48,8 +55,7 @@ def sample_labels(labels: DataFrame, label: str, limit: int) -> DataFrame:
     label are left out."""
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select(
         "doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.mode("label", True).alias("label"))
-    share = min(1.0, limit / max(1, usable.count()))
-    return usable.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return usable.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(HASHES)) < sampled_hashes(limit, usable.count()))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
