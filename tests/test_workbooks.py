@@ -1,6 +1,7 @@
 """Workbook decoding on small packages built here, and on the given files."""
 
 import io
+import tracemalloc
 import zipfile
 
 from pyspark.sql import functions as F
@@ -163,12 +164,47 @@ def damaged_workbook() -> bytes:
     return out.getvalue()
 
 
-def test_damaged_sheets_are_absent_and_the_others_load(spark):
+def test_damaged_sheets_give_no_rows_and_the_others_load(spark):
     files = spark.createDataFrame([("a.xlsx", damaged_workbook())], "path string, content binary")
     decoded = workbooks.decode_files(files, ("rental", "store", "film"))
     assert workbooks.sheet_table(decoded, "rental", ["rental_id"]).collect() == [("2023-05-04 10:11:12",)]
-    present = {r.sheet: r.present for r in workbooks.sheet_inventory(decoded).collect()}
-    assert present == {"rental": True, "store": False, "film": False}
+    found = {r.sheet: (r.present, r.data_rows, r.problem is None) for r in workbooks.sheet_inventory(decoded).collect()}
+    assert found == {"rental": (True, 1, True), "store": (True, None, False), "film": (True, None, False)}
+
+
+def test_an_odd_cell_costs_only_that_cell():
+    # Cells made up for the test: a date beyond the calendar, a time without a
+    # day, phonetic hints, a missing shared string and a number that is none.
+    hint = '<rPh sb="0" eb="2"><t>トウキョウ</t></rPh>'
+    cells = ['<c t="s"><v>0</v></c>', '<c s="1"><v>3000000</v></c>', '<c t="d"><v>12:30:00</v></c>', '<c t="s"><v>99</v></c>',
+             "<c><v>1.2.3</v></c>", f'<c t="inlineStr"><is><r><t>東</t></r><r><t>京</t></r>{hint}</is></c>', '<c s="x"><v>7</v></c>']
+    rows = '<row r="1">' + inline("A1", "a") + "</row>" + "".join(f"<row>{c}</row>" for c in cells)
+    content = make_workbook({"film": rows}, shared=[f"東京</t>{hint}<t>"])
+    found = list(workbooks.decode("a.xlsx", content, ("film",)))
+    assert found[0][2:] == (True, None, None, None)
+    assert [(row[3], row[4].get("a")) for row in found[1:]] == [
+        (2, "東京"), (3, "3000000"), (4, "12:30:00"), (6, "1.2.3"), (7, "東京"), (8, "7")]
+
+
+def test_rows_are_yielded_while_the_sheet_is_read():
+    rows = '<row r="1">' + inline("A1", "a") + "</row>" + "".join(f"<row><c><v>{i}</v></c></row>" for i in range(200_000))
+    found = workbooks.decode("a.xlsx", make_workbook({"film": rows}), ("film",))
+    tracemalloc.start()
+    assert sum(1 for _ in found) == 200_001
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+
+
+def test_tasks_get_near_equal_bytes(spark):
+    sizes = [40_000, 9_000, 8_000] + [100] * 1_000
+    files = spark.createDataFrame([(f"{i}.xlsx", n, b"") for i, n in enumerate(sizes)], "path string, length long, content binary")
+    spread = workbooks.spread_by_length(files, 4)
+    assert spread.columns == files.columns
+    loads = {r.task: r.bytes for r in spread.groupBy(F.spark_partition_id().alias("task")).agg(F.sum("length").alias("bytes")).collect()}
+    assert sum(loads.values()) == sum(sizes) and len(loads) == 4
+    assert max(loads.values()) <= 45_000 and min(loads.values()) >= 30_000
+    assert workbooks.spread_by_length(files.limit(0), 4).isEmpty()
 
 
 def test_folder_of_workbooks(spark, scratch_dir):

@@ -468,7 +468,8 @@ def sheet_scan(spark: SparkSession, folder: str, sheet: str = "rental") -> DataF
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook file and sheet name: present or not, and data rows."""
     files = workbooks.read_files(spark, folder)
-    return workbooks.sheet_inventory(workbooks.decode_files(files, workbooks.SHEET_NAMES, with_cells=False))
+    found = workbooks.sheet_inventory(workbooks.decode_files(files, workbooks.SHEET_NAMES, with_cells=False))
+    return found.drop("problem")
 
 
 def workbook_etl_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
