@@ -1,7 +1,12 @@
 """Questions read published clean copies when the session names them."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, data_dir
 from tidyrent import jobs
+from tidyrent.operators import cleaning
+from tidyrent.sinks import parquet
 from tidyrent.sources.sheets import CLEAN_DIR_SETTING
 
 
@@ -20,3 +25,30 @@ def test_questions_read_published_copies(spark, scratch_dir):
         assert schemas and all("description" not in s and "film_id" not in s for s in schemas)
     finally:
         spark.conf.unset(CLEAN_DIR_SETTING)
+
+
+def test_a_write_that_breaks_off_leaves_the_earlier_copy(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    parquet.overwrite(spark.range(10), path)
+    broken = spark.range(1000).select(F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        parquet.overwrite(broken, path)
+    assert spark.read.parquet(path).count() == 10
+    # A table may be replaced by what is read from it, again and again.
+    for i in range(1, 4):
+        assert parquet.overwrite(spark.read.parquet(path).select((F.col("id") + 1).alias("id")), path) == 10
+        assert spark.read.parquet(path).agg(F.min("id")).first()[0] == i
+
+
+def test_duplicates_go_and_only_their_rows_are_compared(spark):
+    rows = [(i % 90, None if i % 7 else "a", 0.0 if i % 2 else -0.0) for i in range(200)]
+    df = spark.createDataFrame(rows, "a int, `b.c` string, d double")
+    assert_same_rows(cleaning.drop_duplicate_rows(df).collect(), df.dropDuplicates().collect())
+    assert cleaning.drop_duplicate_rows(df.limit(0)).isEmpty()
+
+
+def test_questions_do_not_shuffle_film_descriptions(spark):
+    film = jobs.top_special_features(spark, data_dir("sf0.001"))
+    film.collect()
+    plan = film._jdf.queryExecution().executedPlan().toString()
+    assert "first(description" not in plan and "xxhash64(description" in plan

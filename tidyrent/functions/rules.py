@@ -81,24 +81,11 @@ def double_value(c: Column | str) -> Column:
 def timestamp_value(c: Column | str) -> Column:
     """Exact yyyy-MM-dd HH:mm:ss after removing ordinary spaces, read as UTC.
 
-    Built from its fields with try_make_timestamp, so impossible days give NULL
-    and the session's parser policy and time zone do not matter.
+    The zone is written behind it before the cast, so the session's time zone
+    does not matter; the cast gives NULL for impossible days.
     """
     s = F.trim(_col(c))
-
-    def field(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length).try_cast("int")
-
-    built = F.try_make_timestamp(
-        field(1, 4),
-        field(6, 2),
-        field(9, 2),
-        field(12, 2),
-        field(15, 2),
-        F.substring(s, 18, 2).try_cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(s.rlike(TIMESTAMP_SHAPE), built)
+    return F.when(s.rlike(TIMESTAMP_SHAPE), F.concat(s, F.lit("Z")).try_cast("timestamp"))
 
 
 def null_token_to_null(c: Column | str) -> Column:

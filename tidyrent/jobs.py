@@ -439,7 +439,7 @@ def parquet_overwrite(spark: SparkSession, folder: str, out_path: str | None = N
 def publish_clean_parquet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Replace the Parquet copy of each clean table; report the rows in each."""
     out_root = out_root or work_dir(spark, "clean")
-    pipeline.publish_clean_tables(spark, _raws(spark, folder), out_root)
+    pipeline.publish_clean_tables(_raws(spark, folder), out_root)
     return pipeline.publish_report(spark, out_root)
 
 

@@ -60,7 +60,7 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
 
 def _replace(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Replace one column in place, keeping the column order."""
-    return df.select([value.alias(c) if c == name else F.col(c) for c in df.columns])
+    return df.select([value.alias(c) if c == name else F.col(f"`{c}`") for c in df.columns])
 
 
 def trim_values(df: DataFrame, column: str) -> DataFrame:
@@ -105,9 +105,22 @@ def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.fillna(present)
 
 
+def digest(df: DataFrame) -> Column:
+    """A 64-bit hash of a row, the same for all rows that count as equal."""
+    # Adding 0.0 turns a negative zero, which equals zero, into one.
+    return F.xxhash64(*[F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`") for name, kind in df.dtypes])
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct combination of all columns (null equals null)."""
-    return df.dropDuplicates()
+    """One row per distinct combination of all columns (null equals null).
+
+    Only digests are shuffled at first. Rows whose digest occurs once are
+    distinct; whole rows are shuffled and compared only where it repeats.
+    """
+    marked = df.withColumn("_digest", digest(df))
+    repeated = marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_digest")
+    single = marked.join(repeated, "_digest", "left_anti").drop("_digest")
+    return single.unionByName(marked.join(repeated, "_digest", "left_semi").drop("_digest").dropDuplicates())
 
 
 # ---------------------------------------------------------------------------
@@ -156,7 +169,7 @@ def typed_projection(df: DataFrame, spec: specs.TableSpec) -> list[Column]:
     known = {c.name: c for c in spec.columns}
     out = []
     for name in df.columns:
-        src = F.col(name)
+        src = F.col(f"`{name}`")
         if name in spec.fill_nulls:
             src = F.coalesce(src, F.lit(spec.fill_nulls[name]))
         col = known.get(name)
@@ -197,6 +210,27 @@ def _stand_in(rule: str | None) -> Column | None:
     return None
 
 
+def row_groups(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """The distinct typed rows of a sheet with _n, how often each occurs, and
+    _ok, whether it passes every rule. Rejected rows are blanked first, so they
+    collapse into one group per task instead of travelling the shuffle.
+
+    Long texts are told apart by two hashes, so they are shuffled only if the
+    result's user reads them.
+    """
+    df = prepare(df, spec)
+    typed = df.select(typed_projection(df, spec))
+    ok = validity(spec, df.columns)
+    flagged = typed.select([F.when(ok, F.col(f"`{c}`")).alias(c) for c in typed.columns] + [ok.alias("_ok")])
+    texts = [c for c in typed.columns if c in spec.long_texts]
+    keys = [F.col(f"`{c}`") for c in flagged.columns if c not in texts]
+    # Hashes skip nulls, so where a text is missing is a key too.
+    hashes = [h.alias(f"_{i}_{c}") for c in texts for i, h in enumerate(
+        (F.xxhash64(c), F.xxhash64(F.lit(1), c), F.col(c).isNull()))]
+    groups = flagged.groupBy(*keys, *hashes).agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in texts])
+    return groups.select(*[F.col(f"`{c}`") for c in typed.columns], "_n", "_ok")
+
+
 def clean_table(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """The full recipe: repair headers, check columns, fill, type, filter, dedup.
 
@@ -204,24 +238,18 @@ def clean_table(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     and one hash aggregate for the dedup with partial aggregation before the
     shuffle. The validity flag is computed from the typed columns and applied
     after the aggregate: a filter placed before it would be pushed below the
-    projection and evaluate every rule a second time. Rejected rows are
-    blanked first, so they collapse into one group per task.
+    projection and evaluate every rule a second time.
 
     Checked columns come out non-nullable, so joins on them infer no
     `isnotnull` filters, which the optimizer would otherwise push down to the
     raw scan and run the rules there again.
     """
-    df = prepare(df, spec)
-    typed = df.select(typed_projection(df, spec))
-    ok = validity(spec, df.columns)
-    flagged = typed.select([F.when(ok, F.col(c)).alias(c) for c in typed.columns] + [ok.alias("_ok")])
-    grouped = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
-    kept = grouped.filter(F.when(F.col("_n") > 0, F.col("_ok")))
+    kept = row_groups(df, spec).filter(F.when(F.col("_n") > 0, F.col("_ok"))).drop("_n", "_ok")
     rules_by_name = {c.name: c.rule for c in spec.columns}
     out = []
-    for name in typed.columns:
-        stand_in = _stand_in(rules_by_name.get(name))
-        out.append(F.coalesce(F.col(name), stand_in).alias(name) if stand_in is not None else F.col(name))
+    for name in kept.columns:
+        value, stand_in = F.col(f"`{name}`"), _stand_in(rules_by_name.get(name))
+        out.append(F.coalesce(value, stand_in).alias(name) if stand_in is not None else value)
     return kept.select(out)
 
 

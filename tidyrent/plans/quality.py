@@ -28,16 +28,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def table_audit(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """raw = rejected + duplicate + clean rows for one sheet, in one pass.
 
-    Rows are grouped on all their typed columns with a count, which is the
-    recipe's dedup carrying multiplicities; rejected rows are blanked first so
-    they collapse into one group per task instead of travelling the shuffle.
+    These are the recipe's own groups of equal rows with their counts; texts
+    that it tells apart by hashes are not shuffled here.
     """
-    df = cleaning.prepare(raw, spec)
-    typed = df.select(cleaning.typed_projection(df, spec))
-    ok = cleaning.validity(spec, df.columns)
-    keyed = typed.select([F.when(ok, F.col(c)).alias(c) for c in typed.columns] + [ok.alias("_ok")])
-    groups = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
+    return cleaning.row_groups(raw, spec).agg(
         F.sum("_n").alias("raw_rows"),
         F.sum(F.when(~F.col("_ok"), F.col("_n")).otherwise(0)).alias("rejected_rows"),
         F.sum(F.when(F.col("_ok"), F.col("_n") - 1).otherwise(0)).alias("duplicate_rows"),

@@ -28,6 +28,7 @@ class Column:
     name: str
     rule: str
     declared: str  # the target database type, e.g. "VARCHAR(50)"
+    long: bool = False  # may hold whole paragraphs
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,11 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def long_texts(self) -> list[str]:
+        """Columns whose values are too long to compare rows by them."""
+        return [c.name for c in self.columns if c.long]
+
     def column(self, name: str) -> Column:
         for c in self.columns:
             if c.name == name:
@@ -100,7 +106,7 @@ FILM = TableSpec(
     columns=(
         Column("film_id", INT, "INTEGER"),
         Column("title", TRIM, "VARCHAR(100)"),
-        Column("description", TRIM, "TEXT"),
+        Column("description", TRIM, "TEXT", long=True),
         Column("language_id", INT, "INTEGER"),
         Column("original_language_id", KEEP, "INTEGER"),
         Column("rental_duration", INT_NON_NEGATIVE, "INTEGER"),
