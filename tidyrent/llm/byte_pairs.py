@@ -8,15 +8,15 @@ sides agree with it.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidyrent.llm.tables import add_results
 from tidyrent.session import ship_package
@@ -27,46 +27,42 @@ PIECE = 1 << 15
 # window must reproduce at each end. What splits a text at some place (a
 # contraction, the end of white space, a special token) lies within so many bytes.
 WINDOW, MARGIN = 64, 32
-# Characters handled at once, and words whose ids a task remembers.
-BLOCK, WORDS = 1 << 18, 100_000
+# Characters handled at once.
+BLOCK = 1 << 18
 
-# White space as the tokenizer's splitting pattern knows it. It always splits a
-# text where white space follows another character.
-SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Codec:
     """A tokenizer's vocabulary, for texts that are encoded in parts."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        described = json.loads(definition)
         # The vocabulary writes each byte as one character: those that Latin-1
         # shows as themselves, the others as U+0100 and up.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in shown]
         symbols = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        special = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes_of = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, i in vocabulary.items():
-            self.bytes_of[i] = special[i].encode() if i in special else bytes(symbols[c] for c in token)
+        vocabulary, special = described["model"]["vocab"], {t["content"]: t["id"] for t in described["added_tokens"]}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in described["model"]["merges"])
+        # Single bytes, then what pairs of tokens merge into, in the order of the merges.
+        tokens = list(dict.fromkeys([*symbols, *map("".join, pairs)]))
+        written = [bytes(symbols[c] for c in token) for token in tokens]
+        self.merges = tiktoken.Encoding(
+            "merges", pat_str=SPLIT, mergeable_ranks={token: rank for rank, token in enumerate(written)},
+            special_tokens={token: len(tokens) + i for i, token in enumerate(special)})
+        self.ids = np.array([*(vocabulary[token] for token in tokens), *special.values()], np.int32)
+        self.bytes_of = [b""] * (int(self.ids.max()) + 1)
+        for i, token in zip(self.ids.tolist(), [*written, *(token.encode() for token in special)]):
+            self.bytes_of[i] = token
         self.sizes = np.array([len(b) for b in self.bytes_of], np.int64)
         # Tokens that do not begin inside a character.
         self.opens = np.array([not b or b[0] & 0xC0 != 0x80 for b in self.bytes_of])
-        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of whole texts. Words are independent, so each is encoded once."""
-        words = [WORD.findall(text) for text in texts]
-        if len(self.known) > WORDS:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in words]
+        """The ids of whole texts."""
+        return [self.ids[self.merges.encode_to_numpy(text, allowed_special="all")] for text in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
