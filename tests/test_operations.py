@@ -42,3 +42,22 @@ def test_staff_payback_and_preferences(spark):
     customer = spark.createDataFrame([(1, " Club"), (2, None)], "customer_id int, segment string")
     ranked = {tuple(r) for r in operations.segment_film_preferences(rental, inventory, film, customer).collect()}
     assert ranked == {("club", 1, "A", 2), ("club", 2, "B", 2), (None, 1, "B", 1)}
+
+
+def test_reminders_name_copies_that_are_still_out(spark):
+    def at(days):
+        return START + timedelta(days=days)
+
+    # Made up for the test. Copy 2 was rented again, copy 9 is unknown, copy 3 is in time.
+    still_open = spark.createDataFrame(
+        [(1, at(0), 1, 7), (2, at(0), 2, 7), (3, at(9), 3, 7), (4, at(0), 9, 7), (5, at(1.5), 4, 8)],
+        "rental_id int, rental_date timestamp, inventory_id int, customer_id int")
+    returned = spark.createDataFrame([(2, at(5)), (8, at(10))], "inventory_id int, rental_date timestamp")
+    inventory = spark.createDataFrame([(i, 1, 50, at(0)) for i in range(1, 5)] + [(1, 2, 50, at(1))],
+                                      "inventory_id int, store_id int, film_id int, last_update timestamp")
+    film = spark.createDataFrame([(50, "Film", 3, at(0))], "film_id int, title string, rental_duration int, last_update timestamp")
+    customer = spark.createDataFrame([(7, "A", "B", "a@example.com", at(0))],
+                                     "customer_id int, first_name string, last_name string, email string, last_update timestamp")
+    found = operations.overdue_reminders(still_open, returned, inventory, film, customer).collect()
+    assert {(r.rental_id, r.store_id, r.title, r.email, r.days_overdue) for r in found} == {
+        (1, 2, "Film", "a@example.com", 7), (5, 1, "Film", None, 5)}

@@ -16,7 +16,7 @@ from tidyrent import specs
 from tidyrent.functions import rules
 from tidyrent.functions.time import utc_month
 from tidyrent.operators import cleaning
-from tidyrent.plans import arrival, estimates, facts, identity, insights, loading, operations, pipeline, quality
+from tidyrent.plans import arrival, estimates, facts, identity, insights, loading, operations, pipeline, quality, recommendations
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
@@ -618,6 +618,22 @@ def rental_fact_table(spark: SparkSession, folder: str, out_root: str | None = N
     return facts.write_rental_facts(*tables, out_root or work_dir(spark, "rental-facts"))
 
 
+def overdue_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers to remind of copies that are out past their film's allowed days."""
+    tables = [read_clean(spark, folder, t) for t in ("rental", "inventory", "film", "customer")]
+    return operations.overdue_reminders(open_rentals(spark, folder), *tables)
+
+
+def income_report(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Rental income per store and month, with subtotals and a grand total."""
+    return facts.income_report(rental_fact_table(spark, folder, out_root))
+
+
+def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five films for every renting customer that they have not rented yet."""
+    return recommendations.recommend_films(read_clean(spark, folder, "rental"), read_clean(spark, folder, "inventory"))
+
+
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals that differ between the clean export and the loaded table."""
     return loading.reconcile_rentals(read_clean(spark, folder, "rental"), read_table(spark, folder, "loaded_rental"))

@@ -52,3 +52,23 @@ def write_rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame,
     # A month's rows come together, in several files where they are many.
     facts.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.schema(facts.schema).parquet(path).select(*FACT_COLUMNS)
+
+
+def income_report(facts: DataFrame) -> DataFrame:
+    """Rentals and income at four levels: store_month, store, month and total.
+
+    facts: one row per rental with store_id, month and rental_rate. Rentals
+    whose rate is missing or not finite are counted as unpriced and earn
+    nothing. Columns that a level does not group by are null.
+    """
+    rate = F.col("rental_rate")
+    priced = rate.isNotNull() & ~F.isnan(rate) & (F.abs(rate) < float("inf"))
+    # One pass over the rentals; the other levels add up its few groups.
+    groups = facts.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("rentals"), F.count_if(~F.coalesce(priced, F.lit(False))).alias("unpriced"),
+        F.sum(F.when(priced, rate).otherwise(0.0)).alias("income"))
+    levels = F.grouping_id()
+    names = F.when(levels == 0, "store_month").when(levels == 1, "store").when(levels == 2, "month").otherwise("total")
+    summed = groups.cube("store_id", "month").agg(
+        names.alias("level"), F.sum("rentals").alias("rentals"), F.sum("unpriced").alias("unpriced"), F.sum("income").alias("income"))
+    return summed.select("level", "store_id", "month", "rentals", "unpriced", "income")

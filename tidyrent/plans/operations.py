@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyrent.functions import rules
 from tidyrent.functions.time import hours_between, utc_date, utc_month
+from tidyrent.plans.facts import latest_per_key
 from tidyrent.plans.insights import features_of
 
 
@@ -66,3 +67,24 @@ def double_booked_copies(rental: DataFrame) -> DataFrame:
     ).filter(F.col("busy_until") > F.col("rental_date"))
     return rental.select("rental_id", "inventory_id", "rental_date").distinct().join(busy, ["inventory_id", "rental_date"]).select(
         "rental_id", "inventory_id", "rental_date", "busy_until")
+
+
+def overdue_reminders(open_rentals: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                      customer: DataFrame) -> DataFrame:
+    """Open rentals whose copy is out past the film's allowed days, with title
+    and customer, as of the latest rental.
+
+    A copy that was rented again later has come back, so its earlier open
+    rentals are left out, and so are rentals of unknown copies and films.
+    """
+    known = open_rentals.select("inventory_id", "rental_date").unionByName(rental.select("inventory_id", "rental_date"))
+    latest = known.groupBy("inventory_id").agg(F.max("rental_date").alias("latest"))
+    now = latest.agg(F.max("latest")).scalar()
+    copies = latest_per_key(inventory, "inventory_id", "store_id", "film_id").join(latest, "inventory_id").join(
+        latest_per_key(film, "film_id", "title", "rental_duration"), "film_id")
+    held = open_rentals.join(copies, "inventory_id").filter(F.col("rental_date") >= F.col("latest"))
+    people = latest_per_key(customer, "customer_id", "first_name", "last_name", "email")
+    out = (F.unix_micros(now) - F.unix_micros("rental_date")) / 86_400_000_000
+    return held.join(people, "customer_id", "left").filter(out > F.col("rental_duration")).select(
+        "rental_id", "rental_date", "inventory_id", "customer_id", "store_id", "film_id", "title", "first_name", "last_name",
+        "email", (F.floor(out) - F.col("rental_duration")).cast("int").alias("days_overdue"))
