@@ -13,9 +13,14 @@ zone is, and never raise on bad input.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How times are written unless a caller says otherwise.
+TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+
 # Patterns end in \z: in Java, $ would also match before a closing line break.
 
 # Characters a lenient integer cast ignores at both ends: U+0000..U+0020 and DEL.
@@ -88,6 +93,24 @@ def timestamp_value(c: Column | str) -> Column:
     return F.when(s.rlike(TIMESTAMP_SHAPE), F.concat(s, F.lit("Z")).try_cast("timestamp"))
 
 
+def standard_time(c: Column | str, pattern: str) -> Column:
+    """A time written in another pattern, rewritten as yyyy-MM-dd HH:mm:ss.
+
+    The pattern consists of yyyy, MM, dd, HH, mm, ss and separators, each field
+    once at most; a missing field takes its first value. Text that does not
+    match exactly, ordinary spaces at its ends aside, gives NULL.
+    """
+    given = F.trim(_col(c))
+    shape = "^" + re.sub("yyyy|MM|dd|HH|mm|ss", lambda field: f"[0-9]{{{len(field[0])}}}", re.escape(pattern)) + r"\z"
+
+    def part(field: str, otherwise: str) -> Column:
+        return F.substring(given, pattern.index(field) + 1, len(field)) if field in pattern else F.lit(otherwise)
+
+    day = F.concat_ws("-", part("yyyy", "1970"), part("MM", "01"), part("dd", "01"))
+    clock = F.concat_ws(":", part("HH", "00"), part("mm", "00"), part("ss", "00"))
+    return F.when(given.rlike(shape), F.concat_ws(" ", day, clock))
+
+
 def null_token_to_null(c: Column | str) -> Column:
     """A cell spelling NULL in any case and padding becomes a real null."""
     col = _col(c)

@@ -16,7 +16,9 @@ from tidyrent import specs
 from tidyrent.functions import rules
 from tidyrent.functions.time import utc_month
 from tidyrent.operators import cleaning
-from tidyrent.plans import arrival, estimates, facts, identity, insights, loading, operations, pipeline, quality, recommendations
+from tidyrent.plans import (
+    arrival, bundles, estimates, facts, identity, insights, loading, master_data, operations, pipeline, quality, recommendations,
+)
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
@@ -649,3 +651,26 @@ def workbook_folder_import(spark: SparkSession, folder: str, out_root: str | Non
     """Returned rentals of a folder of .xlsx files, with film and store."""
     out_root = out_root or work_dir(spark, "workbook-import")
     return pipeline.import_workbook_rentals(spark, workbooks.list_files(spark, folder), out_root)
+
+
+def films_rented_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of films that many of the same customers rent, and their lift."""
+    return bundles.films_rented_together(
+        read_distinct(spark, folder, "rental", "inventory_id", "customer_id"),
+        read_distinct(spark, folder, "inventory", "inventory_id", "film_id"),
+    )
+
+
+def database_restore(spark: SparkSession, folder: str, copies_root: str | None = None) -> DataFrame:
+    """Rebuild the database tables from their Parquet copies below copies_root,
+    which are published first if no folder is given."""
+    if copies_root is None:
+        copies_root = work_dir(spark, "clean")
+        pipeline.publish_clean_tables(_raws(spark, folder), copies_root)
+    return loading.restore_tables(spark, _database(spark, folder), pipeline.read_published(spark, copies_root))
+
+
+def master_data_merge(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """One current row per store, customer, film and copy from a folder of .xlsx files."""
+    out_root = out_root or work_dir(spark, "master-data")
+    return master_data.merge_master_data(workbooks.list_files(spark, folder), out_root, workbooks.MISSING_WORDS)

@@ -9,7 +9,6 @@ logic as expressions for jobs that must count or keep the rejects.
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -82,11 +81,21 @@ def coerce_double(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def parse_timestamp(df: DataFrame, column: str) -> DataFrame:
-    """Parse one column as yyyy-MM-dd HH:mm:ss in UTC; failures are dropped."""
-    return _replace(df, column, rules.timestamp_value(F.col(column).cast("string"))).filter(
-        F.col(column).isNotNull()
-    )
+def parse_timestamp(df: DataFrame, column: str, pattern: str = rules.TIME_PATTERN) -> DataFrame:
+    """Parse one column by a pattern, in UTC; failures are dropped."""
+    text = F.col(column).cast("string")
+    written = text if pattern == rules.TIME_PATTERN else rules.standard_time(text, pattern)
+    return _replace(df, column, rules.timestamp_value(written)).filter(F.col(column).isNotNull())
+
+
+def with_standard_times(df: DataFrame, spec: specs.TableSpec, pattern: str) -> DataFrame:
+    """A raw sheet whose times are written in a pattern, as the recipe expects
+    them. A time that does not match becomes null, so its row is rejected."""
+    if pattern == rules.TIME_PATTERN:
+        return df
+    df = trim_headers(df)
+    times = {c.name for c in spec.columns if c.rule == specs.TIMESTAMP}
+    return df.select([rules.standard_time(F.col(c), pattern).alias(c) if c in times else F.col(f"`{c}`") for c in df.columns])
 
 
 def keep_non_negative(df: DataFrame, column: str) -> DataFrame:
@@ -264,13 +273,10 @@ def recover_dates(df: DataFrame, spec: specs.TableSpec, column: str,
     the way the recipe expects it, so all its other rules apply unchanged.
     """
     df = prepare(df, spec)
-    given = F.trim(column)
     day, matched = F.lit(None).cast("string"), F.lit(None).cast("string")
     for pattern in reversed(patterns):
-        fits = given.rlike("^" + re.sub("[yMd]", "[0-9]", re.escape(pattern)) + r"\z")
-        year, month, date = (F.substring(given, pattern.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
-        written = F.concat(F.concat_ws("-", year, month, date), F.lit(" 00:00:00"))
-        day, matched = F.when(fits, written).otherwise(day), F.when(fits, F.lit(pattern)).otherwise(matched)
+        written = rules.standard_time(column, pattern)
+        day, matched = F.coalesce(written, day), F.when(written.isNotNull(), F.lit(pattern)).otherwise(matched)
     rewritten = df.select(*[day.alias(c) if c == column else F.col(c) for c in df.columns], matched.alias("date_pattern"))
     return clean_table(rewritten, spec)
 

@@ -554,7 +554,18 @@ FILM_CATALOGUE_GAPS = _with("inventory", "film") + (
     "WHERE film_id NOT IN (SELECT film_id FROM film) GROUP BY film_id, store_id"
 )
 
+FILMS_RENTED_TOGETHER = _with("rental", "inventory") + (
+    ", rented AS (SELECT DISTINCT customer_id, film_id FROM rental JOIN inventory USING (inventory_id)), "
+    "films AS (SELECT film_id, count(*) AS n FROM rented GROUP BY 1), "
+    "everyone AS (SELECT count(DISTINCT customer_id) AS n FROM rented) "
+    "SELECT p.*, p.customers * e.n / (a.n * b.n::DOUBLE) AS lift FROM (SELECT r.film_id, s.film_id AS other_film_id, "
+    "count(*) AS customers FROM rented r JOIN rented s ON r.customer_id = s.customer_id AND r.film_id < s.film_id "
+    "GROUP BY 1, 2) p JOIN films a ON a.film_id = p.film_id JOIN films b ON b.film_id = p.other_film_id, everyone e "
+    "WHERE p.customers >= 2 AND p.customers * 1000 >= e.n"
+)
+
 BY_QUERY = {
+    "films_rented_together": FILMS_RENTED_TOGETHER,
     "coerce_int": COERCE_INT,
     "coerce_double": COERCE_DOUBLE,
     "keep_non_negative": KEEP_NON_NEGATIVE,
