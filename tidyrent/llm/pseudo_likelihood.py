@@ -1,14 +1,18 @@
 """Score texts by how well each word can be guessed from its neighbours.
 
 A small network predicts every word from the two words on either side. It
-learns from all windows of the corpus: each task trains on its own documents
-from a common start, and the tasks' parameters are averaged. Rare words share
+learns from all windows of the corpus. Documents are dealt out by a hash to
+parts of like size, and the parts to a few rounds: in a round every part trains
+from the same parameters, and the averages are those of the next round. So the
+scores do not depend on how many tasks do the work. Rare words share
 outputs of the network; a word's part of its output comes from a table with the
 counts of all words, so that every word has its own probability.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +30,8 @@ ENTRIES = GROUPS * MEMBERS
 EDGE = ENTRIES
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN, BATCH, RATE = 16, 4096, 0.1
+# Rounds of training, about how many words a part has, and how many are taken at once.
+ROUNDS, PART_WORDS, TAKEN = 4, 1 << 19, 1 << 17
 SHAPES = [(len(OFFSETS), ENTRIES + 1, HIDDEN), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, MEMBERS), (GROUPS, MEMBERS)]
 
 
@@ -93,7 +99,7 @@ def windows(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def start() -> list[np.ndarray]:
-    """The parameters that every task starts from."""
+    """The parameters that the first round starts from."""
     rng = np.random.default_rng(3)
     return [(rng.normal(0, 0.3, s) if len(s) > 1 and s != SHAPES[4] else np.zeros(s)).astype(np.float32) for s in SHAPES]
 
@@ -147,37 +153,100 @@ def learn(net: list[np.ndarray], past: list[np.ndarray], around: np.ndarray, wor
         net[i] -= RATE * slope / np.sqrt(past[i])
 
 
-def fit(docs: DataFrame, counts: DataFrame | None = None) -> tuple[tuple[np.ndarray, np.ndarray], list[np.ndarray]]:
-    """The common words and the network, learnt from every window of docs.
-    counts: their count_words, if already taken.
+def dealt_out(docs: DataFrame, known: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
+    """(round, part, key, entries): the entries of each text's words as 16-bit
+    integers, in one of `parts` parts of one of ROUNDS rounds."""
 
-    A task returns its parameters and its number of words, by which they are
-    averaged; their number is fixed, so the driver's share does not grow.
-    """
-    ship_package(docs.sparkSession)
-    known = common_words(count_words(docs) if counts is None else counts)
+    def encode(batches):
+        for batch in batches:
+            for row, hashes, first in _words(batch.column(1)):
+                keys = batch.column(0).to_numpy()[row : row + len(first) - 1]
+                # Repeated rows have one key; their places among each other spread them.
+                order = np.argsort(keys, kind="stable")
+                ordered, at = keys[order], np.arange(len(keys))
+                again = np.empty(len(keys), np.uint64)
+                again[order] = at - np.searchsorted(ordered, ordered)
+                place = (mix(keys.view(np.uint64) + again * np.uint64(BASE)) % np.uint64(ROUNDS * parts)).astype(np.int64)
+                data = pa.py_buffer(entries(hashes, known).tobytes())
+                texts = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer((2 * first).astype(np.int32).tobytes()), data])
+                yield pa.record_batch({"round": (place % ROUNDS).astype(np.int32), "part": place // ROUNDS, "key": keys, "entries": texts})
+
+    # Not all types can be hashed; text always can.
+    columns = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    keyed = docs.select(F.xxhash64(*columns).alias("key"), "text")
+    return store(keyed.mapInArrow(encode, "round int, part long, key long, entries binary"), "word-entries")
+
+
+def _pieces(batches):
+    """(part, texts): each part's texts in their order, about TAKEN words at a time."""
+    part, held, size = None, [], 0
+    for batch in batches:
+        for own, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if held and (own != part or size >= TAKEN):
+                yield part, held
+                held, size = [], 0
+            part = own
+            held.append(np.frombuffer(text.as_buffer(), np.int16))
+            size += len(held[-1])
+    if held:
+        yield part, held
+
+
+def _flat(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([a.ravel() for a in arrays])
+
+
+def _shaped(values: np.ndarray) -> list[np.ndarray]:
+    parts = np.split(values.astype(np.float32), np.cumsum([int(np.prod(s)) for s in SHAPES])[:-1])
+    return [p.reshape(s) for p, s in zip(parts, SHAPES)]
+
+
+def train_round(texts: DataFrame, tasks: int, net: list[np.ndarray], past: list[np.ndarray]):
+    """The parameters and the sums of squared slopes after every part of texts
+    has trained from net and past, averaged by the parts' numbers of words. A
+    task returns one sum, so what reaches the driver does not grow."""
+    common = texts.sparkSession.sparkContext.broadcast((net, past))
 
     def train(batches):
-        net, past, seen = start(), [np.full(s, 1e-6, np.float32) for s in SHAPES], 0
-        for batch in batches:
-            for _, hashes, first in _words(batch.column(0)):
-                words = entries(hashes, known)
-                around = windows(words, first)
+        total, seen = 0.0, 0
+        for _, pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
+            net, past = ([a.copy() for a in arrays] for arrays in common.value)
+            own = 0
+            for _, held in pieces:
+                words = np.concatenate(held)
+                around = windows(words, np.concatenate([[0], np.cumsum([len(h) for h in held])]))
                 mixed = np.random.default_rng(len(words)).permutation(len(words))
                 for i in range(0, len(words), BATCH):
                     learn(net, past, around[:, mixed[i : i + BATCH]], words[mixed[i : i + BATCH]])
-                seen += len(words)
+                own += len(words)
+            total, seen = total + own * _flat([*net, *past]).astype(np.float64), seen + own
         if seen:
-            flat = np.concatenate([w.ravel() for w in net]).astype(np.float64)
-            yield pa.record_batch({"place": np.arange(len(flat), dtype=np.int32), "value": flat * seen, "seen": np.full(len(flat), seen)})
+            yield pa.record_batch({"place": np.arange(len(total), dtype=np.int32), "value": total, "seen": np.full(len(total), seen)})
 
-    sums = docs.select("text").mapInArrow(train, "place int, value double, seen long")
+    dealt = texts.repartitionById(tasks, F.pmod("part", F.lit(tasks)).cast("int")).sortWithinPartitions("part", "key")
+    sums = dealt.select("part", "entries").mapInArrow(train, "place int, value double, seen long")
     mean = sums.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("place")
     if mean.empty:
-        return known, start()
-    ends = np.cumsum([int(np.prod(s)) for s in SHAPES])
-    parts = np.split(mean["value"].to_numpy(np.float32), ends[:-1])
-    return known, [p.reshape(s) for p, s in zip(parts, SHAPES)]
+        return net, past
+    values = np.split(mean["value"].to_numpy(), 2)
+    return _shaped(values[0]), _shaped(values[1])
+
+
+def fit(docs: DataFrame, counts: DataFrame | None = None) -> tuple[tuple[np.ndarray, np.ndarray], list[np.ndarray]]:
+    """The common words and the network, learnt from every window of docs.
+    counts: their count_words, if already taken. The number of parts grows with
+    the words, and each document trains once."""
+    ship_package(docs.sparkSession)
+    counts = count_words(docs) if counts is None else counts
+    known = common_words(counts)
+    words = counts.agg(F.sum("n")).first()[0] or 0
+    parts = max(1, round(words / (ROUNDS * PART_WORDS)))
+    texts = dealt_out(docs, known, parts)
+    tasks = min(parts, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    net, past = start(), [np.full(s, 1e-6, np.float32) for s in SHAPES]
+    for i in range(ROUNDS):
+        net, past = train_round(texts.filter(F.col("round") == i), tasks, net, past)
+    return known, net
 
 
 def _score_block(first: np.ndarray, words: np.ndarray, net: list[np.ndarray]) -> np.ndarray:
