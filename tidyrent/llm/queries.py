@@ -7,6 +7,7 @@ needed, `labels.parquet` and `benchmark.parquet`, and covers the whole tables.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tidyrent.sources.sheets import read_table
 
 SHARDS = 40
 LEAST_SCORE = 0.3
-# A session that publishes replaced texts names its own secret key.
+# The secret key of surrogates; with the same key, runs give the same ones.
 KEY_SETTING = "spark.tidyrent.surrogate.key"
 
 
@@ -94,8 +95,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document with its personal data replaced by surrogates."""
-    key = spark.conf.get(KEY_SETTING, "tidyrent").encode()
+    """Each document with its personal data replaced by surrogates. Without a
+    key in the settings, a new random one serves for this run alone."""
+    key = (spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)).encode()
     replaced = surrogates.replace_distinctly(_documents(spark, folder), key)
     return replaced.select("doc_id", "text", "n_entities", F.transform("entities", lambda e: e.kind).alias("kinds"))
 

@@ -150,16 +150,24 @@ def _surname(word: str, key: bytes) -> str:
             return out
 
 
+@cache
+def _next_names(group: str, key: bytes) -> dict[str, str]:
+    """The surrogate of every given name of a group: the next one in an order
+    that only the key tells, so one known pair says nothing about the others."""
+    order = sorted(GIVEN_NAMES[group], key=lambda name: hashlib.blake2b(name.encode(), key=key).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def _person(name: str, key: bytes) -> str:
     """Titles and particles stay, given names change within script and gender,
     and surnames within their letters."""
     out = []
     for word in re.split(r"([^\w.]+)", name):
-        pool = next((names for names in GIVEN_NAMES.values() if word in names), None)
+        given = next((_next_names(group, key)[word] for group, names in GIVEN_NAMES.items() if word in names), None)
         if word.rstrip(".") in TITLES or word in PARTICLES or not word[:1].isalpha():
             out.append(word)
-        elif pool:
-            out.append(pool[permute([pool.index(word)], [len(pool)], key)[0]])
+        elif given:
+            out.append(given)
         else:
             out.append(_surname(word, key))
     return "".join(out)
