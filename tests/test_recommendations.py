@@ -3,7 +3,9 @@
 from collections import Counter
 from datetime import date
 
-from tidyrent.plans import facts
+import numpy as np
+
+from tidyrent.plans import facts, recommendations
 from tidyrent.plans.recommendations import recommend_films
 
 FILMS = 30
@@ -44,3 +46,26 @@ def test_income_levels_add_up(spark):
     for r in got:
         want = expected[r.level, r.store_id, r.month]
         assert (r.rentals, r.unpriced, r.income) == (want["rentals"], want["unpriced"], want["income"])
+
+
+def test_the_best_films_are_found_without_trying_all(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    customers, films = rng.normal(size=(70, 4)).astype("float32"), rng.normal(size=(3000, 4)).astype("float32")
+    films *= rng.random((3000, 1), "float32") ** 4
+    seen = {c: set(rng.choice(3000, 20, replace=False).tolist()) for c in range(70)}
+    rented = spark.createDataFrame([(c, f) for c in seen for f in seen[c]], "customer_id int, film_id int")
+    described = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id int, features array<float>")
+                 for rows in (customers, films)]
+    scores = customers.astype(float) @ films.T.astype(float)
+    expected = {c: sorted(set(range(3000)) - seen[c], key=lambda f: -scores[c, f])[:5] for c in seen}
+    for sent in (400_000, 1000):  # the films reach the tasks in one set or in several
+        monkeypatch.setattr(recommendations, "FILMS_SENT", sent)
+        found = {}
+        for r in recommendations.best_films(rented, *described, 5).collect():
+            found.setdefault(r.customer_id, []).append((-r.score, r.film_id))
+        assert {c: [f for _, f in sorted(v)[:5]] for c, v in found.items()} == expected
+    # A film that is too short to be among the best is never multiplied.
+    films = films[np.argsort(-np.linalg.norm(films, axis=1))]
+    films[2560], films[2561:] = 0, np.nan
+    none = np.empty(0, int)
+    assert (recommendations._best_places(customers, films, none, none, 5) < 2560).all()
