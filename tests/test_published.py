@@ -47,6 +47,13 @@ def test_duplicates_go_and_only_their_rows_are_compared(spark):
     assert cleaning.drop_duplicate_rows(df.limit(0)).isEmpty()
 
 
+def test_removing_duplicates_moves_whole_rows_once(spark):
+    df = spark.range(1000).selectExpr("cast(id % 400 as string) a", "cast(id % 200 as string) b")
+    found = cleaning.drop_duplicate_rows(df)
+    assert found.count() == 400
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_questions_do_not_shuffle_film_descriptions(spark):
     film = jobs.top_special_features(spark, data_dir("sf0.001"))
     film.collect()

@@ -114,22 +114,12 @@ def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.fillna(present)
 
 
-def digest(df: DataFrame) -> Column:
-    """A 64-bit hash of a row, the same for all rows that count as equal."""
-    # Adding 0.0 turns a negative zero, which equals zero, into one.
-    return F.xxhash64(*[F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`") for name, kind in df.dtypes])
-
-
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns (null equals null).
 
-    Only digests are shuffled at first. Rows whose digest occurs once are
-    distinct; whole rows are shuffled and compared only where it repeats.
+    Each task drops its own repeats first; what is left is shuffled once.
     """
-    marked = df.withColumn("_digest", digest(df))
-    repeated = marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_digest")
-    single = marked.join(repeated, "_digest", "left_anti").drop("_digest")
-    return single.unionByName(marked.join(repeated, "_digest", "left_semi").drop("_digest").dropDuplicates())
+    return df.dropDuplicates()
 
 
 # ---------------------------------------------------------------------------
