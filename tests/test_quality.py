@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidyrent import jobs, specs
+from tidyrent.plans import quality
 from tidyrent.sources.sheets import read_clean, read_sheet, read_table
 
 
@@ -54,3 +55,13 @@ def test_open_rentals_are_never_clean(spark):
     open_ids = {r.rental_id for r in jobs.open_rentals(spark, folder).collect()}
     clean_ids = {r.rental_id for r in read_clean(spark, folder, "rental").collect()}
     assert open_ids and not open_ids & clean_ids
+
+
+def test_key_check_names_every_reason_without_a_join(spark):
+    batch = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,), (None,)], "rental_id int")
+    target = spark.createDataFrame([(1,), (2,), (2,), (9,), (None,)], "rental_id bigint")
+    found = quality.primary_key_violations(batch, target, "rental_id")
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, "in_target"), (1, "repeated"), (2, "in_target"), (3, "repeated"), (None, "null")]
+    # Both sides' keys meet in one aggregate; a join would hold them once more.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -169,12 +169,15 @@ def orphan_references(clean: dict[str, DataFrame]) -> DataFrame:
 def primary_key_violations(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Keys that would break the target's primary key, with the reason:
     'null', 'repeated' in the batch, or already 'in_target'."""
-    k = F.col(key).cast("bigint")
-    nulls = batch.filter(F.col(key).isNull()).select(k.alias(key), F.lit("null").alias("reason")).limit(1)
-    counted = batch.filter(F.col(key).isNotNull()).groupBy(k.alias(key)).agg(F.count(F.lit(1)).alias("n"))
-    repeated = counted.filter(F.col("n") >= 2).select(key, F.lit("repeated").alias("reason"))
-    in_target = counted.join(target.select(F.col(key).cast("bigint").alias(key)).distinct(), key, "left_semi")
-    return _union([nulls, repeated, in_target.select(key, F.lit("in_target").alias("reason"))])
+    k = F.col(key).cast("bigint").alias(key)
+    both = batch.select(k, F.lit(1).alias("n"), F.lit(False).alias("held")).unionByName(
+        target.select(k, F.lit(0).alias("n"), F.lit(True).alias("held")))
+    # One aggregate of the keys of both sides: no join sorts or holds them again.
+    keys = both.groupBy(key).agg(F.sum("n").alias("n"), F.max("held").alias("held")).filter("n > 0")
+    known = F.col(key).isNotNull()
+    reasons = F.array(
+        F.when(~known, "null"), F.when(known & (F.col("n") >= 2), "repeated"), F.when(known & F.col("held"), "in_target"))
+    return keys.select(key, F.explode(reasons).alias("reason")).filter(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------------------
