@@ -4,6 +4,9 @@ by comparing every pair."""
 import random
 from datetime import date, datetime, timedelta
 
+from conftest import assert_same_rows
+from tidyrent import specs
+from tidyrent.operators import cleaning
 from tidyrent.plans import operations
 
 START = datetime(2021, 1, 30)
@@ -61,3 +64,14 @@ def test_reminders_name_copies_that_are_still_out(spark):
     found = operations.overdue_reminders(still_open, returned, inventory, film, customer).collect()
     assert {(r.rental_id, r.store_id, r.title, r.email, r.days_overdue) for r in found} == {
         (1, 2, "Film", "a@example.com", 7), (5, 1, "Film", None, 5)}
+
+
+def test_the_last_rental_of_a_copy_needs_no_whole_rows(spark):
+    day = "2021-01-0{} 00:00:00".format
+    # Made up for the test: repeats, a rental not returned, and a copy without a number.
+    rows = [("1", day(1), "5", "1", day(2), "1", day(2))] * 2 + [
+        ("2", day(3), " 5", "1", day(4), None, day(4)), ("3", day(7), "5", "1", None, "1", day(7)),
+        ("4", day(2), "6", "1", day(3), "1", day(3)), ("5", day(8), "x", "1", day(9), "1", day(9))]
+    raw = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in specs.RENTAL.names))
+    found = cleaning.latest_passing(raw, specs.RENTAL, "inventory_id", "rental_date")
+    assert_same_rows(found.collect(), [(5, datetime(2021, 1, 3)), (6, datetime(2021, 1, 2))])

@@ -22,7 +22,7 @@ from tidyrent.plans import (
 from tidyrent.session import work_dir
 from tidyrent.sinks import jdbc, parquet
 from tidyrent.sources import workbooks
-from tidyrent.sources.sheets import read_clean, read_distinct, read_sheet, read_table, table_path
+from tidyrent.sources.sheets import read_clean, read_distinct, read_latest, read_sheet, read_table, table_path
 from tidyrent.streaming import rentals as rentals_stream
 from tidyrent.streaming import workbooks as workbook_stream
 
@@ -622,8 +622,10 @@ def rental_fact_table(spark: SparkSession, folder: str, out_root: str | None = N
 
 def overdue_reminders(spark: SparkSession, folder: str) -> DataFrame:
     """Customers to remind of copies that are out past their film's allowed days."""
-    tables = [read_clean(spark, folder, t) for t in ("rental", "inventory", "film", "customer")]
-    return operations.overdue_reminders(open_rentals(spark, folder), *tables)
+    # Of the returned rentals, only the last of each copy matters.
+    returned = read_latest(spark, folder, "rental", "inventory_id", "rental_date")
+    tables = [read_clean(spark, folder, t) for t in ("inventory", "film", "customer")]
+    return operations.overdue_reminders(open_rentals(spark, folder), returned, *tables)
 
 
 def income_report(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

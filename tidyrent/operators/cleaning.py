@@ -294,3 +294,13 @@ def distinct_passing(df: DataFrame, spec: specs.TableSpec, columns: list[str], *
         stand_in = _stand_in(rules_by_name.get(name))
         out.append(F.coalesce(F.col(name), stand_in).alias(name) if stand_in is not None else F.col(name))
     return kept.select(out)
+
+
+def latest_passing(df: DataFrame, spec: specs.TableSpec, key: str, time: str) -> DataFrame:
+    """The latest value of a time column per key, among the rows that pass every
+    rule. Repeats don't matter to it, so no task holds more than its keys."""
+    df = prepare(df, spec)
+    typed = df.select(typed_projection(df, spec))
+    ok = validity(spec, df.columns)
+    flagged = typed.select([F.when(ok, F.col(c)).alias(c) for c in (key, time)])
+    return flagged.groupBy(key).agg(F.max(time).alias(time)).filter(F.col(time).isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyrent import specs
-from tidyrent.operators.cleaning import clean_table, distinct_passing
+from tidyrent.operators.cleaning import clean_table, distinct_passing, latest_passing
 
 
 def table_path(folder: str, name: str) -> str:
@@ -56,3 +56,11 @@ def read_distinct(spark: SparkSession, folder: str, table: str, *columns: str, *
     if published is not None:
         return published.select(*columns, *[value.alias(name) for name, value in derived.items()]).distinct()
     return distinct_passing(read_sheet(spark, folder, table), specs.BY_NAME[table], list(columns), **derived)
+
+
+def read_latest(spark: SparkSession, folder: str, table: str, key: str, time: str) -> DataFrame:
+    """The latest value of a time column per key of a clean table."""
+    published = published_clean(spark, table)
+    if published is not None:
+        return published.groupBy(key).agg(F.max(time).alias(time))
+    return latest_passing(read_sheet(spark, folder, table), specs.BY_NAME[table], key, time)
