@@ -13,6 +13,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans(plan) -> list[str]:
+    """The table scans of an executed plan and its subqueries, each that ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return scans(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return scans(plan.plan())
+    below = [*(plan.children().apply(i) for i in range(plan.children().size())),
+             *(plan.subqueries().apply(i).child() for i in range(plan.subqueries().size()))]
+    return sum(map(scans, below), [plan.toString()] if plan.nodeName().startswith("Scan") else [])
+
+
 @pytest.mark.parametrize("name", ["clean_store", "clean_customer", "clean_film", "clean_inventory", "clean_rental"])
 def test_recipe_runs_rules_once_in_the_jvm(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.01"))
@@ -72,3 +83,12 @@ def test_store_counts_aggregate_rentals_per_copy_before_joining(spark):
     df.collect()
     plan = plan_of(df)
     assert "HashAggregate(keys=[inventory_id" in plan
+
+
+def test_reminders_read_each_table_once_per_use(spark):
+    df = jobs.overdue_reminders(spark, data_dir("sf0.01"))
+    df.collect()
+    found = scans(df._jdf.queryExecution().executedPlan())
+    # Rentals: those still out, the ids of the returned ones, and the last one of each copy.
+    reads = {t: sum(f"{t}_sheet.parquet" in scan for scan in found) for t in ("rental", "inventory", "film", "customer")}
+    assert reads == {"rental": 3, "inventory": 1, "film": 1, "customer": 1}

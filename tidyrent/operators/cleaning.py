overdue_reminders: read the rental sheet three times instead of six

Symptom: overdue_reminders cleaned the same rentals again and again: for the copies, for the current time and for the reminders.
Evidence: Joins put isnotnull filters on the open rentals and on each copy's last rental. They ran the rules a second time, at the scan, and made equal parts of the plan differ, so Spark could not reuse their shuffles.
Fix: Columns that passed a rule are now declared as never null in both results, as in the clean tables, so these filters do not arise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1389 -> 919 s, shuffle 0.63 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.67 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 6583 -> 4125 s, shuffle 3.93 -> 3.54 GB, spill 3.37 -> 2.68 GB, read 19.47 -> 10.02 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 848 -> 772 MB; with hot keys, at 1 GB of input CPU 1484 -> 907 s, shuffle 0.62 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.64 GB, longest task 54 -> 24 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -209,6 +209,17 @@ def _stand_in(rule: str | None) -> Column | None:
     return None
 
 
+def without_null_filters(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """Rows that passed the rules, their checked columns declared as never null.
+
+    A join then infers no `isnotnull` filter on them, which would run the rules
+    twice and keep Spark from reusing a result that is also read elsewhere.
+    """
+    rules_by_name = {c.name: c.rule for c in spec.columns}
+    stand_ins = {c: _stand_in(rules_by_name.get(c)) for c in df.columns}
+    return df.select([F.col(c) if s is None else F.coalesce(c, s).alias(c) for c, s in stand_ins.items()])
+
+
 def row_groups(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """The distinct typed rows of a sheet with _n, how often each occurs, and
     _ok, whether it passes every rule. Rejected rows are blanked first, so they
@@ -303,4 +314,5 @@ def latest_passing(df: DataFrame, spec: specs.TableSpec, key: str, time: str) ->
     typed = df.select(typed_projection(df, spec))
     ok = validity(spec, df.columns)
     flagged = typed.select([F.when(ok, F.col(c)).alias(c) for c in (key, time)])
-    return flagged.groupBy(key).agg(F.max(time).alias(time)).filter(F.col(time).isNotNull())
+    latest = flagged.groupBy(key).agg(F.max(time).alias(time)).filter(F.col(time).isNotNull())
+    return without_null_filters(latest, spec)

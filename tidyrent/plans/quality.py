@@ -305,4 +305,4 @@ def open_rentals(raw: DataFrame) -> DataFrame:
     grouped = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
     open_rows = grouped.filter(F.when(F.col("_n") > 0, F.col("_open"))).select(cols)
     returned = cleaning.distinct_passing(raw, spec, ["rental_id"])
-    return open_rows.join(returned, "rental_id", "left_anti")
+    return cleaning.without_null_filters(open_rows, spec).join(returned, "rental_id", "left_anti")
