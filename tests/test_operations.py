@@ -33,6 +33,16 @@ def test_double_bookings_match_all_pairs(spark):
     assert got == expected
 
 
+def test_double_bookings_of_rows_with_gaps_and_repeats(spark):
+    # Made up for the test: a copy rented at an unknown time, repeats, and rows without a copy, rental or return time.
+    rows = [(1, 1, None, 9), (2, 1, 1, 2), (2, 1, 1, 2), (None, 1, 30, 40), (3, 2, 1, None), (4, 2, 2, 5), (5, 2, 2, 9), (6, 2, 3, 4),
+            (7, None, 1, 9), (8, None, 2, 9)]
+    made = spark.createDataFrame([(i, inv, *(None if h is None else START + timedelta(hours=h) for h in times)) for i, inv, *times in rows],
+                                 "rental_id int, inventory_id int, rental_date timestamp, return_date timestamp")
+    assert_same_rows(operations.double_booked_copies(made).collect(), [
+        (2, 1, START + timedelta(hours=1), START + timedelta(hours=9)), (6, 2, START + timedelta(hours=3), START + timedelta(hours=9))])
+
+
 def test_staff_payback_and_preferences(spark):
     rental = rentals(spark, [(1, 1, 1, " 1.0", 0, 10), (2, 1, 1, "1", 1, 0), (3, 2, 2, "x", 50, 52), (4, 9, 2, None, 50, 54)])
     work = {(r.staff_id, r.month): (r.rentals, r.mean_hold_hours) for r in operations.staff_workload(rental).collect()}

@@ -92,3 +92,13 @@ def test_reminders_read_each_table_once_per_use(spark):
     # Rentals: those still out, the ids of the returned ones, and the last one of each copy.
     reads = {t: sum(f"{t}_sheet.parquet" in scan for scan in found) for t in ("rental", "inventory", "film", "customer")}
     assert reads == {"rental": 3, "inventory": 1, "film": 1, "customer": 1}
+
+
+def test_double_bookings_clean_the_rentals_once(spark):
+    df = jobs.double_booked_copies(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    assert len(scans(plan)) == 1
+    # Rows are dealt by all their columns, then by copy and day, and not again.
+    assert "hashpartitioning(rental_id" not in "".join(
+        line for line in plan.toString().splitlines() if "Exchange" in line and "_ok" not in line)

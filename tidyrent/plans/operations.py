double_booked_copies: shuffle the rentals twice instead of six times

Symptom: double_booked_copies shuffled 441 MB to search 2.3 million rentals for copies that were still out, and cleaned the rental sheet twice.
Evidence: The rentals were grouped by copy and start, then by day, and joined back to the rentals by copy and start. A null filter on the day also ran the cleaning rules again, so both sides of the join scanned the sheet.
Fix: The rentals are dealt by copy and day once; repeats and returns within the day are found in that order. The day is never null, so the join adds no filter and the cleaned rentals are reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 553 s, shuffle 4.74 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.53 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 5607 -> 2342 s, shuffle 29.56 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 3.16 GB, longest task 59 -> 42 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1109 -> 601 s, shuffle 4.63 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.52 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -55,17 +55,21 @@ def double_booked_copies(rental: DataFrame) -> DataFrame:
     The latest return before each start is a running maximum: first within a
     copy's day, then over one row per copy and day, so that no task holds the
     whole history of a copy in great demand."""
-    starts = rental.groupBy("inventory_id", "rental_date").agg(F.max("return_date").alias("back")).withColumn(
-        "day", utc_date(F.col("rental_date")))
-    before = (Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy("inventory_id", "day").orderBy("rental_date").rowsBetween(*before)
-    earlier_days = Window.partitionBy("inventory_id").orderBy("day").rowsBetween(*before)
-    days = starts.groupBy("inventory_id", "day").agg(F.max("back").alias("back")).select(
+    # A day that is never null keeps the join from filtering the raw rentals,
+    # which would then be read once for each of its sides.
+    day = F.coalesce(utc_date(F.col("rental_date")), F.lit("0001-01-01").cast("date")).alias("day")
+    rows = rental.select("rental_id", "inventory_id", "rental_date", "return_date", day)
+    earlier_days = Window.partitionBy("inventory_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("inventory_id", "day").agg(F.max("return_date").alias("back")).select(
         "inventory_id", "day", F.max("back").over(earlier_days).alias("earlier"))
-    busy = starts.withColumn("today", F.max("back").over(same_day)).join(days, ["inventory_id", "day"]).select(
-        "inventory_id", "rental_date", F.greatest("today", "earlier").alias("busy_until")
-    ).filter(F.col("busy_until") > F.col("rental_date"))
-    return rental.select("rental_id", "inventory_id", "rental_date").distinct().join(busy, ["inventory_id", "rental_date"]).select(
+    today = F.expr("""max(return_date) OVER (PARTITION BY inventory_id, day ORDER BY rental_date
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)""")
+    # Rows that name the same rental, copy and start share a rank. One of them
+    # is kept, but all of their return times count.
+    order = Window.partitionBy("inventory_id", "day").orderBy("rental_date", "rental_id")
+    busy = rows.withColumn("first", F.rank().over(order) == F.row_number().over(order)).withColumn("today", today).join(
+        days, ["inventory_id", "day"]).withColumn("busy_until", F.greatest("today", "earlier"))
+    return busy.filter(F.col("first") & (F.col("busy_until") > F.col("rental_date"))).select(
         "rental_id", "inventory_id", "rental_date", "busy_until")
 
 
