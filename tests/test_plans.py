@@ -4,6 +4,7 @@ import pytest
 
 from conftest import data_dir
 from tidyrent import jobs
+from tidyrent.plans import facts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -102,3 +103,23 @@ def test_double_bookings_clean_the_rentals_once(spark):
     # Rows are dealt by all their columns, then by copy and day, and not again.
     assert "hashpartitioning(rental_id" not in "".join(
         line for line in plan.toString().splitlines() if "Exchange" in line and "_ok" not in line)
+
+
+def test_rentals_get_long_texts_after_the_other_details(spark):
+    rental = spark.createDataFrame([], "rental_id int, rental_date timestamp, return_date timestamp, customer_id int, inventory_id int")
+    copies = spark.createDataFrame([], "inventory_id int, store_id int, film_id int, title string, special_features string, rental_rate double")
+    customers = spark.createDataFrame([], "customer_id int, home_store_id int, segment string")
+    # As with tables that are too large to broadcast.
+    described = facts.describe_rentals(rental, copies.hint("merge"), customers.hint("merge"))
+
+    def shuffled(plan) -> list[set[str]]:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return shuffled(plan.executedPlan())
+        found = [shuffled(plan.children().apply(i)) for i in range(plan.children().size())]
+        columns = {plan.output().apply(i).name() for i in range(plan.output().size())}
+        return sum(found, [columns] if plan.nodeName() == "Exchange" else [])
+
+    of_rentals = [columns for columns in shuffled(described._jdf.queryExecution().executedPlan()) if "rental_id" in columns]
+    assert len(of_rentals) == 3
+    assert sum("title" in columns for columns in of_rentals) == 1
+    assert not any("hold_hours" in columns for columns in of_rentals)

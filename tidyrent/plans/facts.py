@@ -22,6 +22,21 @@ def latest_per_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
     return kept.select(key, *[F.col(f"kept.{c}").alias(c) for c in columns])
 
 
+def describe_rentals(rental: DataFrame, copies: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rentals with the details of their copy and customer, one month's rows together.
+
+    Titles and features are joined last, and a column that follows from others
+    is added when it is needed, so that short rows are shuffled. Where copies
+    are too many to broadcast, their join also leaves equal texts side by side,
+    which compresses the shuffle by month.
+    """
+    rented = rental.select("rental_id", "rental_date", "return_date", "customer_id", "inventory_id")
+    described = rented.join(customers, "customer_id", "left").join(copies, "inventory_id", "left")
+    # A month's rows may be in several files where they are many.
+    by_month = described.withColumn("month", utc_month(F.col("rental_date"))).hint("rebalance", "month")
+    return by_month.withColumn("hold_hours", hours_between(F.col("rental_date"), F.col("return_date"))).select(*FACT_COLUMNS)
+
+
 def write_rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame, customer: DataFrame,
                        out_root: str) -> DataFrame:
     """Join every returned rental to its copy, film and customer, and replace
@@ -38,19 +53,9 @@ def write_rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame,
     customers = latest_per_key(customer, "customer_id", "store_id", "segment").withColumnRenamed("store_id", "home_store_id")
     for name, lookup in (("copies", copies), ("customers", customers)):
         parquet.overwrite(lookup, f"{out_root}/{name}", name)
-    facts = (
-        rental.select(
-            "rental_id", "rental_date", "return_date", "customer_id", "inventory_id",
-            utc_month(F.col("rental_date")).alias("month"),
-            hours_between(F.col("rental_date"), F.col("return_date")).alias("hold_hours"),
-        )
-        .join(spark.read.parquet(f"{out_root}/copies"), "inventory_id", "left")
-        .join(spark.read.parquet(f"{out_root}/customers"), "customer_id", "left")
-        .select(*FACT_COLUMNS)
-    )
+    facts = describe_rentals(rental, *[spark.read.parquet(f"{out_root}/{name}") for name in ("copies", "customers")])
     path = f"{out_root}/rentals"
-    # A month's rows come together, in several files where they are many.
-    facts.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+    facts.write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.schema(facts.schema).parquet(path).select(*FACT_COLUMNS)
 
 
